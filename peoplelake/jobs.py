@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peoplelake.plans import audits, gold_views, silver, star
+from peoplelake.plans import audits, checks, clean, gold_views, profile, silver, star
 from peoplelake.sources.tables import read_extract
 
 # Spot-check parameters of the lookup audits.
@@ -200,3 +200,145 @@ def lookup_manager(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_direct_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.lookup_direct_reports(read_extract(spark, tables_dir), LOOKUP_MANAGER_NAME)
+
+
+# --- column cleaning ------------------------------------------------------------
+
+def clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean.clean_text(read_extract(spark, tables_dir))
+
+
+def clean_person_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean.clean_person_names(read_extract(spark, tables_dir))
+
+
+def fill_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean.fill_recruitment_source(read_extract(spark, tables_dir))
+
+
+def cast_int_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean.cast_int_keys(read_extract(spark, tables_dir))
+
+
+def cast_float_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean.cast_float_keys(read_extract(spark, tables_dir))
+
+
+def cast_decimal_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean.cast_decimal_measures(read_extract(spark, tables_dir))
+
+
+def cast_int_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean.cast_int_measures(read_extract(spark, tables_dir))
+
+
+def cast_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean.cast_dates(read_extract(spark, tables_dir))
+
+
+def decode_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean.decode_codes(read_extract(spark, tables_dir))
+
+
+def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean.load_audit(read_extract(spark, tables_dir))
+
+
+def approx_distinct_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean.approx_distinct_profile(read_extract(spark, tables_dir))
+
+
+# --- profiling ----------------------------------------------------------------------
+
+def profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.profile_report(read_extract(spark, tables_dir))
+
+
+def profile_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.profile_duplicate_ids(read_extract(spark, tables_dir))
+
+
+def profile_duplicate_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.profile_duplicate_names(read_extract(spark, tables_dir))
+
+
+def profile_orphan_managers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.profile_orphan_managers(read_extract(spark, tables_dir))
+
+
+def profile_missing_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.profile_row_check(read_extract(spark, tables_dir), profile.MISSING_NAME)
+
+
+def profile_missing_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.profile_row_check(read_extract(spark, tables_dir), profile.MISSING_DEPARTMENT)
+
+
+def profile_missing_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.profile_row_check(read_extract(spark, tables_dir), profile.MISSING_POSITION)
+
+
+def profile_missing_manager(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.profile_row_check(read_extract(spark, tables_dir), profile.MISSING_MANAGER)
+
+
+def profile_invalid_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.profile_row_check(read_extract(spark, tables_dir), profile.INVALID_SALARY)
+
+
+def profile_invalid_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.profile_row_check(read_extract(spark, tables_dir), profile.INVALID_ENGAGEMENT)
+
+
+def profile_invalid_satisfaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.profile_row_check(read_extract(spark, tables_dir), profile.INVALID_SATISFACTION)
+
+
+def profile_negative_absences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.profile_row_check(read_extract(spark, tables_dir), profile.NEGATIVE_ABSENCES)
+
+
+def profile_negative_days_late(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.profile_row_check(read_extract(spark, tables_dir), profile.NEGATIVE_DAYS_LATE)
+
+
+def profile_invalid_hire_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.profile_row_check(read_extract(spark, tables_dir), profile.INVALID_HIRE_DATE)
+
+
+def profile_invalid_termination_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.profile_row_check(read_extract(spark, tables_dir), profile.INVALID_TERMINATION_DATE)
+
+
+def profile_missing_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.profile_row_check(read_extract(spark, tables_dir), profile.MISSING_PERFORMANCE)
+
+
+# --- table rules ----------------------------------------------------------------------
+
+def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.check_primary_key(silver.view_silver_layer(read_extract(spark, tables_dir)))
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.check_not_null(silver.view_silver_layer(read_extract(spark, tables_dir)))
+
+
+def check_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.check_ranges(silver.silver_snapshot(read_extract(spark, tables_dir)))
+
+
+def check_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.check_lengths(silver.view_silver_layer(read_extract(spark, tables_dir)))
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layer = silver.star_silver_layer(read_extract(spark, tables_dir))
+    # Business-key uniqueness does not depend on the surrogate numbering.
+    dims = {name: layer[table].distinct() for name, (table, _, _) in star.DIMENSIONS.items()}
+    return checks.check_unique(dims)
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, dims, fact = _star(spark, tables_dir)
+    return checks.check_foreign_keys(fact, dims)
