@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peoplelake.plans import audits, checks, clean, gold_views, profile, silver, star
-from peoplelake.sources.tables import read_extract
+from peoplelake.plans import analytics, audits, checks, clean, gold_views, profile, silver, star
+from peoplelake.sources.tables import read_changes, read_extract
 
 # Spot-check parameters of the lookup audits.
 LOOKUP_EMPLOYEE_IDS = [10001, 10002, 10003, 10004, 10005, 10006, 10007, 10008]
@@ -342,3 +342,35 @@ def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, dims, fact = _star(spark, tables_dir)
     return checks.check_foreign_keys(fact, dims)
+
+
+# --- analytics ------------------------------------------------------------------------
+
+def headcount_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = read_extract(spark, tables_dir)
+    return analytics.headcount_by_department(raw, silver.silver_department(raw))
+
+
+def turnover_by_recruitment_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.turnover_by_recruitment_source(read_extract(spark, tables_dir))
+
+
+def salary_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.salary_by_position(silver.silver_snapshot(read_extract(spark, tables_dir)))
+
+
+def engagement_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.engagement_by_department(read_extract(spark, tables_dir))
+
+
+def manager_span_of_control(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = read_extract(spark, tables_dir)
+    return analytics.manager_span_of_control(raw, silver.silver_manager(raw))
+
+
+def salary_quantiles_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.salary_quantiles_by_department(silver.staging_snapshot(read_extract(spark, tables_dir)))
+
+
+def terminations_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.terminations_by_month(read_changes(spark, tables_dir))

@@ -47,3 +47,24 @@ def consecutive_ids(df: DataFrame, id_name: str, order_by: list[Column] | None =
     position = F.col("__mid") - F.shiftleft(F.col("__part"), _POSITION_BITS)
     numbered = located.join(F.broadcast(offsets), "__part")
     return numbered.select((start_col.cast("long") + F.col("__offset") + position).alias(id_name), *columns)
+
+
+def distinct_ids(df: DataFrame, id_name: str, buckets: int | None = None) -> DataFrame:
+    """Prepend ``id_name`` numbering the distinct rows of ``df`` 1..N.
+
+    Rows are hashed on all their values into ``buckets`` groups (default: the
+    shuffle partition count) and ordered by their values inside each group,
+    so the numbering is a pure function of the data: every evaluation gives
+    each row the same number and nothing has to be materialised. Distinct
+    rows spread evenly over the groups; offsets are one small row per group.
+    """
+    spark = df.sparkSession
+    n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    columns = df.columns
+    rows = df.distinct().withColumn("__b", F.pmod(F.xxhash64(*columns), F.lit(n_buckets)))
+    counts = rows.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))
+    running = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__b", F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset"))
+    ranked = rows.withColumn("__r", F.row_number().over(Window.partitionBy("__b").orderBy(*columns)))
+    numbered = ranked.join(F.broadcast(offsets), "__b")
+    return numbered.select((F.col("__offset") + F.col("__r")).cast("long").alias(id_name), *columns)

@@ -76,17 +76,20 @@ def load_audit(raw: DataFrame) -> DataFrame:
         "row_count", F.lit(len(raw.columns)).cast("int").alias("column_count"))
 
 
-def approx_distinct_profile(raw: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Exact NULL counts and HyperLogLog++ distinct estimates for every column.
-
-    One aggregate over one scan; the sketches merge map-side, so the cost
-    does not depend on how skewed any column is. At a 1% relative standard
-    error the estimates stay well inside 5% of the exact counts.
+def approx_distinct_profile(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Exact NULL counts and HyperLogLog distinct estimates for every column.
+
+    One aggregate over one scan. Each task keeps one compact sketch per
+    column (2^lg_config_k registers at most, fewer while a column has few
+    values) and only the sketches are shuffled, so neither data volume nor
+    skew in any column changes the cost of the merge. At lg_config_k = 14
+    the relative standard error is about 0.8%, so a 5% miss would take more
+    than six standard errors.
     """
     aggs = []
     for c in raw.columns:
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"n_{c}"))
-        aggs.append(F.approx_count_distinct(c, relative_error).alias(f"d_{c}"))
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).alias(f"d_{c}"))
     one_row = raw.agg(*aggs)
     rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"n_{c}").cast("long").alias("null_count"),
                      F.col(f"d_{c}").cast("double").alias("approx_distinct")) for c in raw.columns]

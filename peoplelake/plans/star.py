@@ -2,9 +2,9 @@
 
 Each dimension is its distinct silver rows numbered 1..N. The fact swaps the
 snapshot's seven business keys for surrogate keys (a NULL or unknown key
-gives NULL and keeps the row) and numbers its own rows. Dimensions are
-materialised before the fact is joined to them, so every fact key refers to
-the numbering that is stored.
+gives NULL and keeps the row) and numbers its own rows. Dimension keys
+are a pure function of the dimension's rows, so the fact always joins to the
+same numbering that is stored.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from peoplelake.operators.joins import left_lookup
-from peoplelake.operators.keys import consecutive_ids
+from peoplelake.operators.keys import consecutive_ids, distinct_ids
 from peoplelake.plans.silver import SNAPSHOT_VALUES
 
 # Dimension name -> (silver table, business key, surrogate key).
@@ -43,8 +43,13 @@ _FACT_LOOKUPS: dict[str, tuple[str, str]] = {
 
 
 def star_dimension(silver_table: DataFrame, surrogate_key: str) -> DataFrame:
-    """Distinct rows of a silver table, numbered 1..N in ``surrogate_key``."""
-    return consecutive_ids(silver_table.distinct(), surrogate_key)
+    """Distinct rows of a silver table, numbered 1..N in ``surrogate_key``.
+
+    The numbering depends only on the rows, so the dimension can be
+    recomputed (after a lost executor, or by the fact job) and every row
+    keeps its key.
+    """
+    return distinct_ids(silver_table, surrogate_key)
 
 
 def star_dimensions(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:

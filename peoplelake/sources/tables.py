@@ -17,18 +17,32 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    Large inputs already split into many file ranges and pass through
+    untouched; a small file stored as one row group would otherwise put all
+    of the row-level parsing of a job into a single task. The round-robin
+    exchange is retry-safe (Spark sorts rows before distributing them).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
 def read_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bronze employee extract ``hr_data``: 36 text columns."""
-    return spark.read.schema(BRONZE_SCHEMA).parquet(table_path(tables_dir, "hr_data"))
+    return spread(spark.read.schema(BRONZE_SCHEMA).parquet(table_path(tables_dir, "hr_data")))
 
 
 def read_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily change extracts ``hr_delta``: extract date, arrival time, raw record."""
-    return spark.read.schema(DELTA_SCHEMA).parquet(table_path(tables_dir, "hr_delta"))
+    return spread(spark.read.schema(DELTA_SCHEMA).parquet(table_path(tables_dir, "hr_delta")))
 
 
 def read_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
