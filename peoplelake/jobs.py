@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peoplelake.plans import analytics, audits, checks, clean, gold_views, profile, silver, star
+from peoplelake.plans import analytics, audits, checks, clean, gold_views, hierarchy, profile, silver, star
 from peoplelake.sources.tables import read_changes, read_extract
 
 # Spot-check parameters of the lookup audits.
@@ -374,3 +374,11 @@ def salary_quantiles_by_department(spark: SparkSession, tables_dir: str) -> Data
 
 def terminations_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.terminations_by_month(read_changes(spark, tables_dir))
+
+
+def reporting_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hierarchy.reporting_levels(read_extract(spark, tables_dir))
+
+
+def org_subtree_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hierarchy.org_subtree_headcount(read_extract(spark, tables_dir))
