@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peoplelake.plans import analytics, audits, checks, clean, gold_views, hierarchy, profile, silver, star
-from peoplelake.sources.tables import read_changes, read_extract
+from peoplelake.plans import analytics, audits, changes, checks, clean, gold_views, hierarchy, profile, silver, star
+from peoplelake.session import warehouse_root
+from peoplelake.sources import sinks
+from peoplelake.sources.tables import read_changes, read_extract, read_prior_dim_emp
 
 # Spot-check parameters of the lookup audits.
 LOOKUP_EMPLOYEE_IDS = [10001, 10002, 10003, 10004, 10005, 10006, 10007, 10008]
@@ -382,3 +384,29 @@ def reporting_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def org_subtree_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hierarchy.org_subtree_headcount(read_extract(spark, tables_dir))
+
+
+# --- storage, change extracts -----------------------------------------------------------
+
+def replace_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the extract as bronze.hr_data (a new version) and read it back."""
+    return sinks.replace_table(read_extract(spark, tables_dir), warehouse_root(spark), "bronze", "hr_data")
+
+
+def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sinks.publish_views(_view_gold(spark, tables_dir))
+
+
+def merge_delta_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    current = changes.current_records(read_extract(spark, tables_dir), read_changes(spark, tables_dir))
+    return sinks.replace_table(current, warehouse_root(spark), "silver", "current_employee")
+
+
+def employee_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    history = changes.employee_history(read_changes(spark, tables_dir))
+    return sinks.replace_table(history, warehouse_root(spark), "silver", "employee_history")
+
+
+def merge_dim_emp_stable_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    merged = changes.merge_dim_emp(read_prior_dim_emp(spark, tables_dir), read_extract(spark, tables_dir))
+    return sinks.replace_table(merged, warehouse_root(spark), "gold", "dim_emp_stable")

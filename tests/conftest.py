@@ -20,8 +20,9 @@ def tables(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    warehouse = tempfile.mkdtemp(prefix="peoplelake-test-warehouse-")
     session = build_session("local[4]", app_name="peoplelake-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "4g"})
+                            extra={"spark.driver.memory": "4g", "spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("ERROR")
     sc = session.sparkContext
     if not sc.getCheckpointDir() and not sc.getConf().get("spark.checkpoint.dir", None):
