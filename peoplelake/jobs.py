@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peoplelake.plans import analytics, audits, changes, checks, clean, gold_views, hierarchy, profile, silver, star
+from peoplelake.plans import analytics, audits, changes, checks, clean, gold_views, hierarchy, people, profile, silver, star
 from peoplelake.session import warehouse_root
-from peoplelake.sources import sinks
-from peoplelake.sources.tables import read_changes, read_extract, read_prior_dim_emp
+from peoplelake.sources import csv, sinks
+from peoplelake.sources.tables import read_changes, read_csv_lines, read_extract, read_prior_dim_emp
 
 # Spot-check parameters of the lookup audits.
 LOOKUP_EMPLOYEE_IDS = [10001, 10002, 10003, 10004, 10005, 10006, 10007, 10008]
@@ -410,3 +410,24 @@ def employee_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_dim_emp_stable_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = changes.merge_dim_emp(read_prior_dim_emp(spark, tables_dir), read_extract(spark, tables_dir))
     return sinks.replace_table(merged, warehouse_root(spark), "gold", "dim_emp_stable")
+
+
+def ingest_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the CSV extract into bronze.hr_data, quarantining malformed records.
+
+    Stores the loaded rows and the rejected lines (with file name and line
+    number) as new table versions and returns the loaded table.
+    """
+    records, rejected = csv.parse_csv_lines(read_csv_lines(spark, tables_dir))
+    root = warehouse_root(spark)
+    run_id = sinks.new_run_id()
+    sinks.replace_table(rejected, root, "bronze", "hr_data_quarantine", run_id)
+    return sinks.replace_table(records, root, "bronze", "hr_data", run_id)
+
+
+def assign_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.assign_surrogate_keys(read_extract(spark, tables_dir))
+
+
+def duplicate_person_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.duplicate_person_candidates(read_extract(spark, tables_dir))
