@@ -431,3 +431,15 @@ def assign_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_person_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return people.duplicate_person_candidates(read_extract(spark, tables_dir))
+
+
+def refresh_view_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the view-model refresh over the extract and return its report."""
+    from peoplelake.plans import refresh
+    return refresh.refresh_view_model(read_extract(spark, tables_dir), warehouse_root(spark)).report
+
+
+def refresh_star_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the surrogate-key-model refresh over the extract and return its report."""
+    from peoplelake.plans import refresh
+    return refresh.refresh_star_model(read_extract(spark, tables_dir), warehouse_root(spark)).report
