@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from peoplelake.plans import analytics, audits, changes, checks, clean, gold_views, hierarchy, people, profile, silver, star
 from peoplelake.session import warehouse_root
 from peoplelake.sources import csv, sinks
-from peoplelake.sources.tables import read_changes, read_csv_lines, read_extract, read_prior_dim_emp
+from peoplelake.sources.tables import read_changes, read_csv_lines, read_extract, read_prior_dim_emp, table_path
 
 # Spot-check parameters of the lookup audits.
 LOOKUP_EMPLOYEE_IDS = [10001, 10002, 10003, 10004, 10005, 10006, 10007, 10008]
@@ -443,3 +443,17 @@ def refresh_star_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the surrogate-key-model refresh over the extract and return its report."""
     from peoplelake.plans import refresh
     return refresh.refresh_star_model(read_extract(spark, tables_dir), warehouse_root(spark)).report
+
+
+# --- streaming ----------------------------------------------------------------------------
+
+def stream_delta_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the change extracts as a stream into a deduplicated change log."""
+    from peoplelake.streaming import delta_ingest
+    return delta_ingest.ingest_changes(spark, table_path(tables_dir, "hr_delta"))
+
+
+def stream_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the fifteen-check profile current over the change extracts."""
+    from peoplelake.streaming import profile_stream
+    return profile_stream.profile_changes(spark, table_path(tables_dir, "hr_delta"))
