@@ -457,3 +457,9 @@ def stream_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the fifteen-check profile current over the change extracts."""
     from peoplelake.streaming import profile_stream
     return profile_stream.profile_changes(spark, table_path(tables_dir, "hr_delta"))
+
+
+def attrition_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on non-held-out employees and score every employee's risk of leaving."""
+    from peoplelake.plans import attrition
+    return attrition.attrition_risk(read_extract(spark, tables_dir))
