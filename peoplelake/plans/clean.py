@@ -89,7 +89,9 @@ def approx_distinct_profile(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:
     aggs = []
     for c in raw.columns:
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"n_{c}"))
-        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).alias(f"d_{c}"))
+        # The sketch skips empty strings, so it is fed a 64-bit hash of each non-NULL value.
+        hashed = F.when(F.col(c).isNotNull(), F.xxhash64(c))
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, lg_config_k)).alias(f"d_{c}"))
     one_row = raw.agg(*aggs)
     rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"n_{c}").cast("long").alias("null_count"),
                      F.col(f"d_{c}").cast("double").alias("approx_distinct")) for c in raw.columns]
