@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from peoplelake.schema import BRONZE_SCHEMA, RAW_COLUMNS
+from peoplelake.session import ensure_checkpointing
 
 CSV_OPTIONS = {
     "sep": ",",
@@ -62,16 +63,19 @@ def read_csv_files(spark: SparkSession, path: str, multi_line: bool = False) ->
 
     ``multi_line`` lets quoted fields span physical lines; it stops Spark
     from splitting a file between tasks, so it stays off unless needed.
-    Rejected rows carry the raw record text and the file name.
+    Rejected rows carry the file name and the raw record text.
     """
     schema = T.StructType(list(BRONZE_SCHEMA.fields) + [T.StructField("_corrupt_record", T.StringType(), True)])
     options = dict(CSV_OPTIONS, header="true", enforceSchema="true", multiLine=str(multi_line).lower(),
                    columnNameOfCorruptRecord="_corrupt_record", encoding="UTF-8")
-    df = spark.read.schema(schema).options(**options).csv(path).withColumn("file_name", F.input_file_name())
-    # Keep the parsed rows once: filtering on the corrupt-record column alone is not allowed on a raw scan.
-    df = df.select(*RAW_COLUMNS, "_corrupt_record", "file_name")
+    parsed = spark.read.schema(schema).options(**options).csv(path).withColumn("file_name", F.input_file_name())
+    # The files are parsed once and kept in the shared checkpoint folder: both outputs read
+    # that copy, and Spark only lets a query select on the corrupt-record column of parsed rows.
+    ensure_checkpointing(spark)
+    df = parsed.checkpoint(eager=True)
     records = df.filter(F.col("_corrupt_record").isNull()).select(*RAW_COLUMNS)
-    rejected = df.filter(F.col("_corrupt_record").isNotNull()).select("file_name", F.col("_corrupt_record").alias("line"))
+    rejected = df.filter(F.col("_corrupt_record").isNotNull()).select(
+        "file_name", F.col("_corrupt_record").alias("line"))
     return records, rejected
 
 
