@@ -64,31 +64,27 @@ def row_conditions() -> dict[str, Column]:
 
 
 def _counted(raw: DataFrame, names: list[str]) -> DataFrame:
+    """One row with the counts of the named row-condition checks."""
     cond = row_conditions()
     return raw.agg(*[F.count_if(F.coalesce(cond[n], F.lit(False))).alias(n) for n in names])
 
 
 # --- partial results ----------------------------------------------------------
 
-def partial_counts(raw: DataFrame) -> DataFrame:
-    """One row: the twelve row-condition counts."""
-    return _counted(raw, list(row_conditions()))
-
-
-def partial_ids(raw: DataFrame) -> DataFrame:
+def _id_groups(raw: DataFrame) -> DataFrame:
     """One row per employee-id group (trimmed, case ignored): its spelling and rows."""
     trimmed = F.trim("EmpID")
     return (raw.groupBy(F.lower(trimmed).alias("k"))
             .agg(F.min(trimmed).alias("spelling"), F.count(F.lit(1)).alias("n")))
 
 
-def partial_names(raw: DataFrame) -> DataFrame:
+def _name_groups(raw: DataFrame) -> DataFrame:
     """One row per name group (case and trailing spaces ignored): smallest spelling and rows."""
     return (raw.groupBy(fold("Employee_Name").alias("k"))
             .agg(F.min("Employee_Name").alias("spelling"), F.count(F.lit(1)).alias("n")))
 
 
-def partial_managers(raw: DataFrame) -> DataFrame:
+def _manager_groups(raw: DataFrame) -> DataFrame:
     """One row per trimmed, non-blank manager id text: its manager key and rows."""
     return (raw.filter(~blank("ManagerID"))
             .groupBy(F.trim("ManagerID").alias("text"))
@@ -96,29 +92,48 @@ def partial_managers(raw: DataFrame) -> DataFrame:
             .select("text", float_key("text").alias("key"), "n"))
 
 
-def partial_emp_keys(raw: DataFrame) -> DataFrame:
-    """Distinct employee keys."""
+def _emp_keys(raw: DataFrame) -> DataFrame:
     return raw.select(int_key("EmpID").alias("key")).filter(F.col("key").isNotNull()).distinct()
 
 
-def profile_partials(raw: DataFrame) -> dict[str, DataFrame]:
-    return {"counts": partial_counts(raw), "ids": partial_ids(raw), "names": partial_names(raw),
-            "managers": partial_managers(raw), "emp_keys": partial_emp_keys(raw)}
+ROW_CHECKS = [MISSING_NAME, MISSING_DEPARTMENT, MISSING_POSITION, MISSING_MANAGER, INVALID_SALARY,
+              INVALID_ENGAGEMENT, INVALID_SATISFACTION, NEGATIVE_ABSENCES, NEGATIVE_DAYS_LATE,
+              INVALID_HIRE_DATE, INVALID_TERMINATION_DATE, MISSING_PERFORMANCE]
+_CHECK_COLUMNS = {label: f"c{i}" for i, label in enumerate(ROW_CHECKS)}
 
 
-def merge_partials(parts: list[dict[str, DataFrame]]) -> dict[str, DataFrame]:
-    """Combine partial results of several slices of the same table."""
-    def union(name: str) -> DataFrame:
-        return reduce(DataFrame.unionByName, [p[name] for p in parts])
+def profile_partials(raw: DataFrame) -> DataFrame:
+    """Everything the report needs, as one small table of (kind, group) rows.
 
-    counts = union("counts")
-    return {
-        "counts": counts.agg(*[F.sum(F.col(f"`{c}`")).cast("long").alias(c) for c in counts.columns]),
-        "ids": union("ids").groupBy("k").agg(F.min("spelling").alias("spelling"), F.sum("n").alias("n")),
-        "names": union("names").groupBy("k").agg(F.min("spelling").alias("spelling"), F.sum("n").alias("n")),
-        "managers": union("managers").groupBy("text", "key").agg(F.sum("n").alias("n")),
-        "emp_keys": union("emp_keys").distinct(),
-    }
+    Kinds: ``ids`` and ``names`` (one row per id or name group with its
+    spelling and row count), ``managers`` (one row per manager id text) and
+    ``counts`` (one row with the twelve row-condition counts). Each kind is
+    its own aggregate over the columns it needs - column pruning makes each
+    scan narrow - combined on the map side before any shuffle. Partials of
+    several slices of a table merge with ``merge_partials``.
+    """
+    no_flags = [F.lit(None).cast("long").alias(col) for col in _CHECK_COLUMNS.values()]
+
+    def tagged(kind: str, groups: DataFrame, key: str = "k") -> DataFrame:
+        return groups.select(F.lit(kind).alias("kind"), F.col(key).alias("k"), "spelling",
+                             F.col("n").cast("long").alias("n"), *no_flags)
+
+    managers = (raw.filter(~blank("ManagerID")).groupBy(F.trim("ManagerID").alias("k"))
+                .agg(F.count(F.lit(1)).alias("n")).withColumn("spelling", F.col("k")))
+    counts = _counted(raw, ROW_CHECKS).select(
+        F.lit("counts").alias("kind"), F.lit(None).cast("string").alias("k"),
+        F.lit(None).cast("string").alias("spelling"), F.lit(None).cast("long").alias("n"),
+        *[F.col(f"`{label}`").cast("long").alias(col) for label, col in _CHECK_COLUMNS.items()])
+    return reduce(DataFrame.unionByName, [tagged("ids", _id_groups(raw)), tagged("names", _name_groups(raw)),
+                                          tagged("managers", managers), counts])
+
+
+def merge_partials(parts: list[DataFrame]) -> DataFrame:
+    """Combine partial results of several slices of the same table."""
+    union = reduce(DataFrame.unionByName, parts)
+    return union.groupBy("kind", "k").agg(
+        F.min("spelling").alias("spelling"), F.sum("n").alias("n"),
+        *[F.sum(col).alias(col) for col in _CHECK_COLUMNS.values()])
 
 
 # --- the three cross-row checks -------------------------------------------------
@@ -144,17 +159,24 @@ def _check_row(table: str, label: str, summary: DataFrame, list_name: str | None
     return summary.select(*cols)
 
 
-def report_from_partials(parts: dict[str, DataFrame], table: str = "hr_data") -> DataFrame:
+def report_from_partials(parts: DataFrame, table: str = "hr_data") -> DataFrame:
     """The fifteen-row report (Table, Anomaly_Type, Affected_Row_Count, Details)."""
-    simple = rows_from_columns(parts["counts"], {n: n for n in row_conditions()},
+    counts = parts.filter(F.col("kind") == "counts").agg(
+        *[F.coalesce(F.sum(col), F.lit(0)).alias(col) for col in _CHECK_COLUMNS.values()])
+    simple = rows_from_columns(counts, {col: label for label, col in _CHECK_COLUMNS.items()},
                                "Anomaly_Type", "Affected_Row_Count")
     simple = simple.select(F.lit(table).alias("Table"), "Anomaly_Type",
                            F.col("Affected_Row_Count").cast("long").alias("Affected_Row_Count"),
                            F.lit(None).cast("string").alias("Details"))
+    ids = parts.filter(F.col("kind") == "ids").select("k", "spelling", "n")
+    names = parts.filter(F.col("kind") == "names").select("k", "spelling", "n")
+    managers = (parts.filter(F.col("kind") == "managers")
+                .select(F.col("k").alias("text"), float_key("k").alias("key"), "n"))
+    emp_keys = ids.select(int_key("spelling").alias("key")).filter(F.col("key").isNotNull()).distinct()
     listed = [
-        _check_row(table, DUPLICATE_IDS, _repeated(parts["ids"]), "Details"),
-        _check_row(table, DUPLICATE_NAMES, _repeated(parts["names"]), "Details"),
-        _check_row(table, ORPHAN_MANAGERS, _orphans(parts["managers"], parts["emp_keys"]), "Details"),
+        _check_row(table, DUPLICATE_IDS, _repeated(ids), "Details"),
+        _check_row(table, DUPLICATE_NAMES, _repeated(names), "Details"),
+        _check_row(table, ORPHAN_MANAGERS, _orphans(managers, emp_keys), "Details"),
     ]
     return reduce(DataFrame.unionByName, [simple] + listed)
 
@@ -167,15 +189,15 @@ def profile_report(raw: DataFrame, table: str = "hr_data") -> DataFrame:
 # --- single checks ---------------------------------------------------------------
 
 def profile_duplicate_ids(raw: DataFrame) -> DataFrame:
-    return _check_row("hr_data", DUPLICATE_IDS, _repeated(partial_ids(raw)), "Duplicate_Keys")
+    return _check_row("hr_data", DUPLICATE_IDS, _repeated(_id_groups(raw)), "Duplicate_Keys")
 
 
 def profile_duplicate_names(raw: DataFrame) -> DataFrame:
-    return _check_row("hr_data", DUPLICATE_NAMES, _repeated(partial_names(raw)), "Duplicate_Names")
+    return _check_row("hr_data", DUPLICATE_NAMES, _repeated(_name_groups(raw)), "Duplicate_Names")
 
 
 def profile_orphan_managers(raw: DataFrame) -> DataFrame:
-    return _check_row("hr_data", ORPHAN_MANAGERS, _orphans(partial_managers(raw), partial_emp_keys(raw)),
+    return _check_row("hr_data", ORPHAN_MANAGERS, _orphans(_manager_groups(raw), _emp_keys(raw)),
                       "Missing_ManagerIDs")
 
 

@@ -17,6 +17,10 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+# Scans with at most this many tasks count as small enough to redistribute.
+SMALL_SCAN_TASKS = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer tasks than the cluster has cores.
 
@@ -26,7 +30,8 @@ def spread(df: DataFrame) -> DataFrame:
     exchange is retry-safe (Spark sorts rows before distributing them).
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    tasks = df.rdd.getNumPartitions()
+    if tasks < cores and tasks <= SMALL_SCAN_TASKS:
         return df.repartition(cores)
     return df
 

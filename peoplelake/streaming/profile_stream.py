@@ -1,7 +1,8 @@
 """The fifteen data-quality checks kept current over arriving change extracts.
 
-Every micro-batch is reduced to the profile's partial results (counts, and
-one row per id, name and manager id) and appended under its batch id. A
+Every micro-batch is reduced to the profile's partial results (one row of
+counts, and one row per id, name and manager id) and appended under its
+batch id. A
 batch's partials count once: they are written to a folder of their own
 attempt, and a small commit marker naming that attempt is written after
 them, never replaced. A batch replayed after a failure writes a new attempt
@@ -21,37 +22,31 @@ from peoplelake.plans import profile
 from peoplelake.schema import BRONZE_SCHEMA
 from peoplelake.streaming.paths import file_stream, stream_home
 
-PARTS = ["counts", "ids", "names", "managers", "emp_keys"]
-
-
 def _write_batch(home: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
         parts = profile.profile_partials(batch.select(*BRONZE_SCHEMA.fieldNames()))
-        for name in PARTS:
-            path = os.path.join(home, "partials", name, f"batch={batch_id}", f"attempt={attempt}")
-            parts[name].write.mode("errorifexists").parquet(path)
+        path = os.path.join(home, "partials", f"batch={batch_id}", f"attempt={attempt}")
+        parts.write.mode("errorifexists").parquet(path)
         spark = batch.sparkSession
         marker = spark.createDataFrame([(int(batch_id), attempt)], "batch long, attempt string")
         marker.coalesce(1).write.mode("ignore").parquet(os.path.join(home, "commits", f"batch={batch_id}"))
     return write
 
 
-def committed_partials(spark: SparkSession, home: str) -> dict[str, DataFrame]:
+def committed_partials(spark: SparkSession, home: str) -> DataFrame:
+    """Partials of every batch, each from its committed attempt only."""
     commits = spark.read.parquet(os.path.join(home, "commits"))
-    out = {}
-    for name in PARTS:
-        part = spark.read.parquet(os.path.join(home, "partials", name))
-        kept = part.join(F.broadcast(commits), ["batch", "attempt"], "left_semi")
-        out[name] = kept.drop("batch", "attempt")
-    return out
+    parts = spark.read.parquet(os.path.join(home, "partials"))
+    # One marker row per micro-batch: a small table, bounded by the number of batches run.
+    return parts.join(F.broadcast(commits), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
 
 def profile_changes(spark: SparkSession, source: str, home: str | None = None,
                     table: str = "hr_delta") -> DataFrame:
     """Process every available change file, then return the fifteen-row report
     over all rows seen so far (repeats and late rows included)."""
-    home = home or stream_home(spark, "profile", source)
+    home = home or stream_home(spark, "profile_partial_tables", source)
     stream = file_stream(spark, BRONZE_SCHEMA, source)
     query = (stream.writeStream.foreachBatch(_write_batch(home))
              .option("checkpointLocation", os.path.join(home, "checkpoint"))
