@@ -3,14 +3,16 @@
 Each step is one join of the current frontier with the edges and one
 anti-join with what has been reached, so work per step grows with the
 frontier, not with the whole graph. The loop runs once per level of the
-hierarchy; after every step the reached set is checkpointed to the shared
-checkpoint folder, which keeps the plan short and lets a lost executor
-recompute only the last step. Cycles end the walk because nothing new is
+hierarchy; every step's new rows are checkpointed to the shared checkpoint
+folder (each once; the reached set is the union of those steps), which keeps
+plans short and lets a lost executor recompute only the last step. Cycles end the walk because nothing new is
 reached.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,17 +35,19 @@ def levels_to_top(edges: DataFrame, child: str = "emp_id", parent: str = "manage
     tops = e.select(F.col("p").alias("node")).distinct().join(
         e.select(F.col("c").alias("node")).distinct(), "node", "left_anti")
     frontier = _freeze(tops.select("node", F.col("node").alias("top_id"), F.lit(0).alias("levels")))
-    reached = frontier
+    steps = [frontier]
     level = 0
     while not frontier.isEmpty():
         level += 1
+        reached = reduce(DataFrame.unionByName, steps)
         step = (frontier.join(e, frontier["node"] == e["p"])
                 .select(F.col("c").alias("node"), "top_id")
                 .join(reached.select("node"), "node", "left_anti")
                 .groupBy("node").agg(F.min("top_id").alias("top_id"))
                 .withColumn("levels", F.lit(level)))
         frontier = _freeze(step)
-        reached = _freeze(reached.unionByName(frontier))
+        steps.append(frontier)
+    reached = reduce(DataFrame.unionByName, steps)
     children = e.select(F.col("c").alias("node")).distinct()
     result = children.join(reached.filter(F.col("levels") > 0), "node", "left")
     return result.select(F.col("node").alias(child), F.col("levels").cast("int").alias("levels"),
@@ -58,10 +62,11 @@ def descendants(edges: DataFrame, child: str = "emp_id", parent: str = "manager_
     e = _freeze(edges.select(F.col(child).alias("c"), F.col(parent).alias("p")).distinct())
     frontier = _freeze(e.filter(F.col("c") != F.col("p"))
                        .select(F.col("p").alias("anc"), F.col("c").alias("node"), F.lit(1).alias("dist")))
-    reached = frontier
+    steps = [frontier]
     dist = 1
     while not frontier.isEmpty():
         dist += 1
+        reached = reduce(DataFrame.unionByName, steps)
         step = (frontier.join(e, frontier["node"] == e["p"])
                 .select("anc", F.col("c").alias("node"))
                 .filter(F.col("anc") != F.col("node"))
@@ -69,5 +74,5 @@ def descendants(edges: DataFrame, child: str = "emp_id", parent: str = "manager_
                 .join(reached.select("anc", "node"), ["anc", "node"], "left_anti")
                 .withColumn("dist", F.lit(dist)))
         frontier = _freeze(step)
-        reached = _freeze(reached.unionByName(frontier))
-    return reached
+        steps.append(frontier)
+    return reduce(DataFrame.unionByName, steps)

@@ -20,10 +20,14 @@ _NULL_KEY_BASE = -(1 << 40)
 NULL_KEY_BUCKETS = 4096
 
 
-def spread_null_key(key: Column) -> Column:
-    """A 64-bit join key: the key itself, or for NULL a bucketed value no id can take."""
+def spread_null_key(key: Column, row: list[Column]) -> Column:
+    """A 64-bit join key: the key itself, or for NULL a bucketed value no id can take.
+
+    The bucket is a hash of the row's values, so a recomputed task sends every
+    row to the same place again.
+    """
     as_long = key.cast("long")
-    salt = (F.rand(20240101) * NULL_KEY_BUCKETS).cast("long")
+    salt = F.pmod(F.xxhash64(*row), F.lit(NULL_KEY_BUCKETS))
     return F.when(as_long.isNull(), F.lit(_NULL_KEY_BASE) - salt).otherwise(as_long)
 
 
@@ -38,7 +42,8 @@ def left_lookup(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str,
     tag = f"__{fact_key}__"
     numeric = not isinstance(dim.schema[dim_key].dataType, T.StringType)
     if numeric:
-        dkey, fkey = F.col(dim_key).cast("long"), spread_null_key(F.col(fact_key))
+        dkey = F.col(dim_key).cast("long")
+        fkey = spread_null_key(F.col(fact_key), [F.col(c) for c in fact.columns])
     else:
         dkey, fkey = F.col(dim_key), F.col(fact_key)
     d = dim.select(dkey.alias(tag + "dk"), *[F.col(c).alias(out) for c, out in take.items()])

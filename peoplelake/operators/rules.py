@@ -48,14 +48,14 @@ def range_violations(df: DataFrame, valid: dict[str, Column]) -> DataFrame:
 
 def overlong_values(df: DataFrame, widths: dict[str, int]) -> DataFrame:
     """Distinct values longer than their column's width, trailing spaces not
-    counted: (column_name, value, len)."""
-    parts = None
-    for c, width in widths.items():
-        length = F.length(F.rtrim(F.col(c)))
-        part = (df.filter(length > width)
-                .select(F.lit(c).alias("column_name"), F.col(c).alias("value"), length.cast("int").alias("len")))
-        parts = part if parts is None else parts.unionByName(part)
-    return parts.distinct()
+    counted: (column_name, value, len). One pass over ``df``: each row yields
+    a (column, value) pair per checked column."""
+    pairs = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), F.lit(w).alias("width"))
+        for c, w in widths.items()])))
+    length = F.length(F.rtrim(F.col("value")))
+    return (pairs.filter(length > F.col("width"))
+            .select("column_name", "value", length.cast("int").alias("len")).distinct())
 
 
 def missing_references(fact: DataFrame, fk: str, dim: DataFrame, dim_key: str) -> DataFrame:

@@ -35,12 +35,20 @@ class RefreshResult:
 
 
 def _count_rows(layer: str, name: str, df: DataFrame, violations: DataFrame | None) -> DataFrame:
-    counted = df.agg(F.count(F.lit(1)).alias("row_count"))
+    """One report row: the table's row count and its violations (0 when not checked).
+
+    Both numbers come from one-row aggregates placed side by side through a
+    union and a grouped sum, so no keyless join is needed.
+    """
+    counted = df.agg(F.count(F.lit(1)).alias("v")).select(F.lit("rows").alias("m"), "v")
     if violations is None:
-        return counted.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count",
-                              F.lit(0).cast("long").alias("violations"))
-    return (counted.join(violations.select(F.col("violations").cast("long").alias("violations")))
-            .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count", "violations"))
+        checked = counted.sparkSession.range(1).select(F.lit("violations").alias("m"), F.lit(0).cast("long").alias("v"))
+    else:
+        checked = violations.select(F.lit("violations").alias("m"), F.col("violations").cast("long").alias("v"))
+    both = counted.unionByName(checked)
+    return both.agg(F.sum(F.when(F.col("m") == "rows", F.col("v"))).cast("long").alias("row_count"),
+                    F.sum(F.when(F.col("m") == "violations", F.col("v"))).cast("long").alias("violations")) \
+        .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count", "violations")
 
 
 def _finish(spark: SparkSession, root: str, parts: list[DataFrame], run_id: str,
