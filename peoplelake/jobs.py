@@ -463,3 +463,13 @@ def attrition_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on non-held-out employees and score every employee's risk of leaving."""
     from peoplelake.plans import attrition
     return attrition.attrition_risk(read_extract(spark, tables_dir))
+
+
+def department_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves between departments found in the change extracts."""
+    return changes.department_transfers(read_changes(spark, tables_dir))
+
+
+def salary_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Salary changes found in the change extracts."""
+    return changes.salary_changes(read_changes(spark, tables_dir))

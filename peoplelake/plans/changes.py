@@ -151,3 +151,37 @@ def _merge_dim_sql() -> str:
 
 
 MERGE_DIM_EMP_STABLE_KEYS_SQL = _merge_dim_sql()
+
+
+def attribute_changes(history: DataFrame, column: str) -> DataFrame:
+    """Changes of one tracked attribute between an employee's consecutive versions:
+    (emp_id, changed_on, old value, new value). NULL counts as a value."""
+    by_version = Window.partitionBy("emp_id").orderBy("valid_from")
+    previous = history.select("emp_id", "valid_from", column,
+                              F.lag(column).over(by_version).alias("__old"),
+                              F.row_number().over(by_version).alias("__n"))
+    changed = previous.filter((F.col("__n") > 1) & ~F.col(column).eqNullSafe(F.col("__old")))
+    return changed.select("emp_id", F.col("valid_from").alias("changed_on"),
+                          F.col("__old").alias(f"old_{column}"), F.col(column).alias(f"new_{column}"))
+
+
+def department_transfers(changes: DataFrame) -> DataFrame:
+    """Employees moved between departments, with the date of each move."""
+    return attribute_changes(employee_history(changes), "dept_id")
+
+
+def salary_changes(changes: DataFrame) -> DataFrame:
+    """Salary changes between consecutive versions, with the date of each change."""
+    return attribute_changes(employee_history(changes), "salary")
+
+
+def _changes_sql(column: str) -> str:
+    return (f"WITH h AS ({EMPLOYEE_HISTORY_SQL}), p AS (SELECT emp_id, valid_from, {column}, "
+            f"lag({column}) OVER (PARTITION BY emp_id ORDER BY valid_from) AS old, "
+            f"row_number() OVER (PARTITION BY emp_id ORDER BY valid_from) AS n FROM h) "
+            f"SELECT emp_id, valid_from AS changed_on, old AS old_{column}, {column} AS new_{column} FROM p "
+            f"WHERE n > 1 AND {column} IS DISTINCT FROM old")
+
+
+DEPARTMENT_TRANSFERS_SQL = _changes_sql("dept_id")
+SALARY_CHANGES_SQL = _changes_sql("salary")
