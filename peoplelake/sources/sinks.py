@@ -41,7 +41,12 @@ def publish_version(spark: SparkSession, root: str, layer: str, name: str, path:
     """Point the catalog table ``layer.name`` at a written version and return it."""
     ensure_layer(spark, root, layer)
     table = f"`{layer}`.`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    if spark.catalog.tableExists(f"{layer}.{name}"):
+        kind = spark.catalog.getTable(f"{layer}.{name}").tableType
+        if kind != "EXTERNAL":
+            # Dropping a managed table would delete its data; only catalog pointers are replaced.
+            raise RuntimeError(f"{layer}.{name} is a {kind.lower()} table, not a published version")
+        spark.sql(f"DROP TABLE {table}")
     spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
     return spark.table(table)
 
