@@ -29,8 +29,12 @@ def spread(df: DataFrame) -> DataFrame:
     of the row-level parsing of a job into a single task. The round-robin
     exchange is retry-safe (Spark sorts rows before distributing them).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    tasks = df.rdd.getNumPartitions()
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        tasks = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the scan as it is.
+        return df
     if tasks < cores and tasks <= SMALL_SCAN_TASKS:
         return df.repartition(cores)
     return df
