@@ -473,3 +473,8 @@ def department_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def salary_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Salary changes found in the change extracts."""
     return changes.salary_changes(read_changes(spark, tables_dir))
+
+
+def active_headcount_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active headcount per department whenever it changes in the change extracts."""
+    return changes.active_headcount_changes(read_changes(spark, tables_dir))

@@ -185,3 +185,37 @@ def _changes_sql(column: str) -> str:
 
 DEPARTMENT_TRANSFERS_SQL = _changes_sql("dept_id")
 SALARY_CHANGES_SQL = _changes_sql("salary")
+
+
+def active_headcount_changes(changes: DataFrame) -> DataFrame:
+    """Active headcount per department as a change series over the extract calendar.
+
+    One row per department and extract date on which the number of active
+    employees (status codes 1-3) in it changes, with the new number; it holds
+    until the department's next row. An employee counts on date d when their
+    version valid on d (valid_from <= d < valid_to) says so. Each version adds
+    +1 on its first day and -1 when the next version starts; the deltas are
+    summed per (department, date) in a map-side combined aggregate and a
+    running sum per department gives the headcount. Work grows with the
+    number of versions, never with employees times dates.
+    """
+    history = employee_history(changes).filter(F.col("empstatus_id").isin(1, 2, 3))
+    plus = history.select("dept_id", F.col("valid_from").alias("d"), F.lit(1).alias("delta"))
+    minus = history.filter(F.col("valid_to").isNotNull()).select(
+        "dept_id", F.col("valid_to").alias("d"), F.lit(-1).alias("delta"))
+    deltas = (plus.unionByName(minus).groupBy("dept_id", "d").agg(F.sum("delta").alias("delta"))
+              .filter(F.col("delta") != 0))
+    # One department's rows are at most the extract calendar, so the window per department stays small.
+    running = Window.partitionBy("dept_id").orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
+    return deltas.select(F.col("d").alias("extract_date"), "dept_id",
+                         F.sum("delta").over(running).cast("long").alias("active_employees"))
+
+
+ACTIVE_HEADCOUNT_CHANGES_SQL = (
+    f"WITH h AS ({EMPLOYEE_HISTORY_SQL}), a AS (SELECT * FROM h WHERE empstatus_id IN (1, 2, 3)), "
+    "ev AS (SELECT dept_id, valid_from AS d, 1 AS delta FROM a UNION ALL "
+    "SELECT dept_id, valid_to AS d, -1 AS delta FROM a WHERE valid_to IS NOT NULL), "
+    "g AS (SELECT dept_id, d FROM ev GROUP BY dept_id, d HAVING sum(delta) <> 0) "
+    "SELECT g.d AS extract_date, g.dept_id, "
+    "(SELECT count(*) FROM a WHERE a.dept_id IS NOT DISTINCT FROM g.dept_id AND a.valid_from <= g.d "
+    "AND (a.valid_to IS NULL OR g.d < a.valid_to)) AS active_employees FROM g")
