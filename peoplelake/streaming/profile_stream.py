@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,10 +53,11 @@ def profile_changes(spark: SparkSession, source: str, home: str | None = None,
              .option("checkpointLocation", os.path.join(home, "checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    if not os.path.exists(os.path.join(home, "commits")):
-        empty = spark.createDataFrame([], BRONZE_SCHEMA)
-        return profile.profile_report(empty, table)
-    partials = committed_partials(spark, home)
+    try:
+        partials = committed_partials(spark, home)
+    except AnalysisException:
+        # No batch has been committed yet: the report over no rows.
+        return profile.profile_report(spark.createDataFrame([], BRONZE_SCHEMA), table)
     return profile.report_from_partials(profile.merge_partials([partials]), table)
 
 
