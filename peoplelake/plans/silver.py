@@ -58,12 +58,17 @@ def distinct_employees(rows: DataFrame) -> DataFrame:
     """Distinct employee records, names compared without trailing spaces.
 
     Grouping on every column plus ``rtrim(emp_name)`` is a distinct with a
-    map-side partial aggregate; the smallest spelling of the name is kept.
+    map-side partial aggregate. Spellings in a group differ only in trailing
+    spaces, so the smallest is the trimmed name followed by the fewest
+    trailing spaces; keeping that count as an integer MIN lets Spark use
+    hash aggregation instead of sorting every row.
     """
     others = [c for c in rows.columns if c != "emp_name"]
+    trailing = F.length("emp_name") - F.length(F.rtrim("emp_name"))
     grouped = (rows.groupBy(*others, F.rtrim("emp_name").alias("_name_key"))
-               .agg(F.min("emp_name").alias("emp_name")))
-    return grouped.select(*rows.columns)
+               .agg(F.min(trailing).alias("_trailing")))
+    name = F.concat(F.col("_name_key"), F.repeat(F.lit(" "), F.col("_trailing")))
+    return grouped.select(*[name.alias(c) if c == "emp_name" else F.col(c) for c in rows.columns])
 
 
 def silver_emp(bronze: DataFrame) -> DataFrame:
