@@ -478,3 +478,17 @@ def salary_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def active_headcount_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active headcount per department whenever it changes in the change extracts."""
     return changes.active_headcount_changes(read_changes(spark, tables_dir))
+
+
+def load_csv_extract(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Load CSV extract files (with a header line) into bronze.hr_data.
+
+    Malformed records go to bronze.hr_data_quarantine with their file name;
+    returns the loaded table. Quoted line breaks are accepted, which makes
+    Spark read each file in one task.
+    """
+    records, rejected = csv.read_csv_files(spark, csv_dir, multi_line=True)
+    root = warehouse_root(spark)
+    run_id = sinks.new_run_id()
+    sinks.replace_table(rejected, root, "bronze", "hr_data_quarantine", run_id)
+    return sinks.replace_table(records, root, "bronze", "hr_data", run_id)

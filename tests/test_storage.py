@@ -106,3 +106,18 @@ def test_non_integer_termd_fails_the_status_table(spark):
     raw = extract(spark, [dict(EmpStatusID="1", Termd="yes")])
     with pytest.raises(Exception):
         silver.silver_emp_status(raw).collect()
+
+
+def test_load_csv_extract_writes_bronze_and_quarantine(spark, scratch):
+    from peoplelake import jobs
+    folder = os.path.join(scratch, "files")
+    os.makedirs(folder)
+    # Made-up records: one with a quoted line break, one short row.
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8", newline="") as out:
+        out.write(",".join(RAW_COLUMNS) + "\r\n")
+        out.write(_record('"Doe, Jane"', "1", "", "x") + "\r\n")
+        out.write(_record('"Line\nbreak"', "2") + "\r\n")
+        out.write('"Short, Row",4,5\r\n')
+    loaded = jobs.load_csv_extract(spark, folder)
+    assert sorted(r["EmpID"] for r in loaded.collect()) == ["1", "2"]
+    assert spark.table("bronze.hr_data_quarantine").count() == 1
