@@ -475,6 +475,11 @@ def salary_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.salary_changes(read_changes(spark, tables_dir))
 
 
+def manager_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes of manager found in the change extracts."""
+    return changes.manager_changes(read_changes(spark, tables_dir))
+
+
 def active_headcount_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active headcount per department whenever it changes in the change extracts."""
     return changes.active_headcount_changes(read_changes(spark, tables_dir))

@@ -175,6 +175,11 @@ def salary_changes(changes: DataFrame) -> DataFrame:
     return attribute_changes(employee_history(changes), "salary")
 
 
+def manager_changes(changes: DataFrame) -> DataFrame:
+    """Changes of reporting line: the old and new manager id and the date of each change."""
+    return attribute_changes(employee_history(changes), "manager_id")
+
+
 def _changes_sql(column: str) -> str:
     return (f"WITH h AS ({EMPLOYEE_HISTORY_SQL}), p AS (SELECT emp_id, valid_from, {column}, "
             f"lag({column}) OVER (PARTITION BY emp_id ORDER BY valid_from) AS old, "
@@ -185,6 +190,7 @@ def _changes_sql(column: str) -> str:
 
 DEPARTMENT_TRANSFERS_SQL = _changes_sql("dept_id")
 SALARY_CHANGES_SQL = _changes_sql("salary")
+MANAGER_CHANGES_SQL = _changes_sql("manager_id")
 
 
 def active_headcount_changes(changes: DataFrame) -> DataFrame:
