@@ -353,6 +353,11 @@ def headcount_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.headcount_by_department(raw, silver.silver_department(raw))
 
 
+def tenure_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active employees' average and median tenure per department, at the extract's own date."""
+    return analytics.tenure_by_department(read_extract(spark, tables_dir))
+
+
 def turnover_by_recruitment_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.turnover_by_recruitment_source(read_extract(spark, tables_dir))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peoplelake.functions import fill_category, float_key, int_key, numeric_text
+from peoplelake.functions import date_text, fill_category, float_key, int_key, numeric_text
 from peoplelake.functions import reference_sql as R
 from peoplelake.functions.codes import ACTIVE_CODES, TERMINATED_CODES
 from peoplelake.operators.joins import left_lookup
@@ -111,6 +111,43 @@ def terminations_by_month(changes: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("terminations")))
 
 
+DAYS_PER_YEAR = 365.25
+
+
+def extract_as_of(raw: DataFrame):
+    """The latest hire or termination date the extract records, as a date.
+
+    Tenure is measured at this date rather than at today's, so a report over
+    an old extract gives the same numbers whenever it runs. One scalar
+    aggregate, combined on the map side.
+    """
+    return raw.agg(F.max(F.greatest(date_text("DateofHire"), date_text("DateofTermination")))).first()[0]
+
+
+def tenure_by_department(raw: DataFrame, as_of=None) -> DataFrame:
+    """Active employees per department with their average and median tenure in years.
+
+    An employee counts once per department (their earliest valid hire date
+    there); tenure is the number of days from hire to ``as_of`` (by default
+    the extract's own date, see :func:`extract_as_of`) over 365.25. The
+    median is exact: Spark's percentile keeps one count per distinct day
+    value, which is bounded by the calendar, so even a department holding
+    most employees aggregates partially on the map side.
+    """
+    if as_of is None:
+        as_of = extract_as_of(raw)
+    hired = (raw.select(int_key("DeptID").alias("dept_id"), int_key("EmpID").alias("emp_id"),
+                        int_key("EmpStatusID").alias("code"), date_text("DateofHire").alias("hire"))
+             .filter(F.col("emp_id").isNotNull() & F.col("code").isin(*ACTIVE_CODES) & F.col("hire").isNotNull()
+                     & (F.col("hire") <= F.lit(as_of))))
+    first_hire = hired.groupBy("dept_id", "emp_id").agg(F.min("hire").alias("hire"))
+    days = F.datediff(F.lit(as_of), F.col("hire"))
+    return (first_hire.groupBy("dept_id")
+            .agg(F.count(F.lit(1)).alias("active_employees"),
+                 (F.avg(days) / DAYS_PER_YEAR).alias("avg_tenure_years"),
+                 (F.median(days) / DAYS_PER_YEAR).alias("median_tenure_years")))
+
+
 # --- Reference SQL (DuckDB) ----------------------------------------------------
 
 def _reference() -> dict[str, str]:
@@ -152,6 +189,17 @@ def _reference() -> dict[str, str]:
         f"WITH f AS (SELECT {R.int_key('EmpID')} AS emp_id, min(extract_date) AS d FROM hr_delta "
         f"WHERE {R.int_key('EmpID')} IS NOT NULL AND {code} IN (4, 5) GROUP BY 1) "
         "SELECT CAST(date_trunc('month', d) AS DATE) AS month, count(*) AS terminations FROM f GROUP BY 1")
+    hire, term = R.date_text("DateofHire"), R.date_text("DateofTermination")
+    out["tenure_by_department"] = (
+        f"WITH r AS (SELECT {R.int_key('DeptID')} AS dept_id, {R.int_key('EmpID')} AS emp_id, {code} AS code, "
+        f"{hire} AS hire FROM hr_data), "
+        f"a AS (SELECT max(d) AS as_of FROM (SELECT {hire} AS d FROM hr_data UNION ALL SELECT {term} FROM hr_data)), "
+        "e AS (SELECT dept_id, emp_id, min(hire) AS hire FROM r, a WHERE emp_id IS NOT NULL AND code IN (1, 2, 3) "
+        "AND hire IS NOT NULL AND hire <= as_of GROUP BY dept_id, emp_id) "
+        "SELECT dept_id, count(*) AS active_employees, "
+        f"avg(date_diff('day', hire, as_of)) / {DAYS_PER_YEAR} AS avg_tenure_years, "
+        f"quantile_cont(date_diff('day', hire, as_of), 0.5) / {DAYS_PER_YEAR} AS median_tenure_years "
+        "FROM e, a GROUP BY dept_id")
     return out
 
 
@@ -162,3 +210,4 @@ SALARY_BY_POSITION_SQL = _REFERENCE["salary_by_position"]
 ENGAGEMENT_BY_DEPARTMENT_SQL = _REFERENCE["engagement_by_department"]
 MANAGER_SPAN_OF_CONTROL_SQL = _REFERENCE["manager_span_of_control"]
 TERMINATIONS_BY_MONTH_SQL = _REFERENCE["terminations_by_month"]
+TENURE_BY_DEPARTMENT_SQL = _REFERENCE["tenure_by_department"]

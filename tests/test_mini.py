@@ -71,3 +71,39 @@ def test_empty_extract_gives_fifteen_zero_checks(spark):
     assert len(report) == 15
     assert all(r["Affected_Row_Count"] == 0 and r["Details"] is None for r in report)
     assert len({r["Anomaly_Type"] for r in report}) == 15
+
+
+def test_tenure_by_department_against_brute_force(spark):
+    from datetime import date
+    from statistics import median
+
+    from peoplelake.plans import analytics
+    from tests.fixtures import extract
+
+    rows = [  # made-up employees; odd rows: repeated id, bad date, NULL department, terminated, bad status
+        dict(EmpID="1", EmpStatusID="1", DeptID="1", DateofHire="1/1/2010"),
+        dict(EmpID="1", EmpStatusID="1", DeptID="1", DateofHire="1/1/2012"),
+        dict(EmpID="1", EmpStatusID="1", DeptID="2", DateofHire="6/1/2015"),
+        dict(EmpID="2", EmpStatusID="2", DeptID="1", DateofHire="2011-03-15"),
+        dict(EmpID="3", EmpStatusID="3", DeptID="1", DateofHire="20140720"),
+        dict(EmpID="4", EmpStatusID="1", DeptID="1", DateofHire="2/30/2011"),
+        dict(EmpID="5", EmpStatusID="5", DeptID="1", DateofHire="1/1/2000", DateofTermination="12/31/2020"),
+        dict(EmpID="6", EmpStatusID="1", DeptID=None, DateofHire="7/4/19"),
+        dict(EmpID="7", EmpStatusID="x", DeptID="2", DateofHire="1/1/2001"),
+        dict(EmpID=None, EmpStatusID="1", DeptID="2", DateofHire="1/1/2001"),
+    ]
+    raw = extract(spark, rows)
+    as_of = date(2020, 12, 31)
+    assert analytics.extract_as_of(raw) == as_of
+    got = {r["dept_id"]: (r["active_employees"], r["avg_tenure_years"], r["median_tenure_years"])
+           for r in analytics.tenure_by_department(raw).collect()}
+
+    hires = {1: {1: date(2010, 1, 1), 2: date(2011, 3, 15), 3: date(2014, 7, 20)},
+             2: {1: date(2015, 6, 1)}, None: {6: date(2019, 7, 4)}}
+    assert set(got) == set(hires)
+    for dept, by_emp in hires.items():
+        days = [(as_of - h).days for h in by_emp.values()]
+        count, avg, med = got[dept]
+        assert count == len(days)
+        assert abs(avg - sum(days) / len(days) / 365.25) < 1e-9
+        assert abs(med - median(days) / 365.25) < 1e-9
