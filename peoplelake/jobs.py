@@ -480,6 +480,11 @@ def salary_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.salary_changes(read_changes(spark, tables_dir))
 
 
+def profile_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifteen data-quality check counts per extract date of the change extracts."""
+    return profile.profile_trend(read_changes(spark, tables_dir), read_extract(spark, tables_dir))
+
+
 def manager_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes of manager found in the change extracts."""
     return changes.manager_changes(read_changes(spark, tables_dir))

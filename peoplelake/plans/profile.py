@@ -186,6 +186,56 @@ def profile_report(raw: DataFrame, table: str = "hr_data") -> DataFrame:
     return report_from_partials(profile_partials(raw), table)
 
 
+# --- checks over time ----------------------------------------------------------
+
+def profile_trend(changes: DataFrame, base: DataFrame) -> DataFrame:
+    """The fifteen check counts for each extract date of the change extracts.
+
+    One row per (extract_date, Anomaly_Type) with Affected_Row_Count, zeros
+    included, so data quality can be followed day by day. Repeated ids and
+    names are repeated within that date's rows. A change extract holds only
+    the employees that changed, so a manager id on date d is an orphan when
+    it names no employee known by then: none in the full extract ``base``
+    and none in change rows dated d or earlier. The twelve row checks are one
+    aggregate per date; the cross-row checks group by (date, key) first and
+    look managers up in one row per employee (the first date each id is
+    known), so everything combines on the map side and a date holding most
+    of the rows is never gathered in one task.
+    """
+    cond = row_conditions()
+    counts = changes.groupBy("extract_date").agg(
+        *[F.count_if(F.coalesce(cond[n], F.lit(False))).cast("long").alias(_CHECK_COLUMNS[n]) for n in ROW_CHECKS])
+
+    def repeated(key: Column, col: str) -> DataFrame:
+        groups = changes.groupBy("extract_date", key.alias("k")).agg(F.count(F.lit(1)).alias("n"))
+        return groups.filter(F.col("n") > 1).groupBy("extract_date").agg(F.count(F.lit(1)).alias(col))
+
+    sightings = (base.select(int_key("EmpID").alias("__k"), F.lit(True).alias("always"),
+                             F.lit(None).cast("date").alias("since"))
+                 .unionByName(changes.select(int_key("EmpID").alias("__k"), F.lit(False).alias("always"),
+                                             F.col("extract_date").alias("since"))))
+    known = (sightings.filter(F.col("__k").isNotNull()).groupBy(F.col("__k").cast("double").alias("__k"))
+             .agg(F.max("always").alias("always"), F.min("since").alias("since")))
+    managers = (changes.filter(~blank("ManagerID"))
+                .groupBy("extract_date", F.trim("ManagerID").alias("text")).agg(F.count(F.lit(1)).alias("n"))
+                .withColumn("key", float_key("text")))
+    looked_up = managers.join(known, managers["key"] == known["__k"], "left")
+    is_known = F.col("always") | F.coalesce(F.col("since") <= F.col("extract_date"), F.lit(False))
+    orphans = (looked_up.filter(~F.coalesce(is_known, F.lit(False)))
+               .groupBy("extract_date").agg(F.sum("n").alias("orphans")))
+
+    per_date = counts
+    for extra, col in [(repeated(F.lower(F.trim("EmpID")), "ids"), "ids"),
+                       (repeated(fold("Employee_Name"), "names"), "names"), (orphans, "orphans")]:
+        e = extra.withColumnRenamed("extract_date", "__d")
+        per_date = (per_date.join(e, per_date["extract_date"].eqNullSafe(e["__d"]), "left")
+                    .drop("__d").withColumn(col, F.coalesce(F.col(col), F.lit(0)).cast("long")))
+    columns = {DUPLICATE_IDS: "ids", DUPLICATE_NAMES: "names", ORPHAN_MANAGERS: "orphans", **_CHECK_COLUMNS}
+    pairs = [F.struct(F.lit(label).alias("Anomaly_Type"), F.col(columns[label]).alias("Affected_Row_Count"))
+             for label in CHECK_ORDER]
+    return per_date.select("extract_date", F.inline(F.array(*pairs)))
+
+
 # --- single checks ---------------------------------------------------------------
 
 def profile_duplicate_ids(raw: DataFrame) -> DataFrame:
@@ -283,3 +333,32 @@ PROFILE_INVALID_HIRE_DATE_SQL = _row_check_sql(INVALID_HIRE_DATE)
 PROFILE_INVALID_TERMINATION_DATE_SQL = _row_check_sql(INVALID_TERMINATION_DATE)
 PROFILE_MISSING_PERFORMANCE_SQL = _row_check_sql(MISSING_PERFORMANCE)
 PROFILE_REPORT_SQL = report_sql()
+
+
+def _trend_sql() -> str:
+    cond = _sql_conditions()
+    cols = ", ".join(f"count(*) FILTER (WHERE {cond[n]}) AS c{i}" for i, n in enumerate(ROW_CHECKS))
+    cross = {DUPLICATE_IDS: "di", DUPLICATE_NAMES: "dn", ORPHAN_MANAGERS: "o"}
+    parts = []
+    for label in CHECK_ORDER:
+        if label in cross:
+            t = cross[label]
+            parts.append(f"SELECT c.extract_date, '{label}' AS Anomaly_Type, CAST(coalesce({t}.n, 0) AS BIGINT) "
+                         f"AS Affected_Row_Count FROM c LEFT JOIN {t} ON c.extract_date IS NOT DISTINCT FROM "
+                         f"{t}.extract_date")
+        else:
+            parts.append(f"SELECT extract_date, '{label}', CAST(c{ROW_CHECKS.index(label)} AS BIGINT) FROM c")
+    return (
+        f"WITH c AS (SELECT extract_date, {cols} FROM hr_delta GROUP BY extract_date), "
+        "di AS (SELECT extract_date, count(*) AS n FROM (SELECT extract_date FROM hr_delta "
+        "GROUP BY extract_date, lower(trim(EmpID)) HAVING count(*) > 1) GROUP BY extract_date), "
+        f"dn AS (SELECT extract_date, count(*) AS n FROM (SELECT extract_date FROM hr_delta "
+        f"GROUP BY extract_date, {R.fold('Employee_Name')} HAVING count(*) > 1) GROUP BY extract_date), "
+        f"m AS (SELECT extract_date, {R.float_key('ManagerID')} AS key FROM hr_delta WHERE NOT {R.blank('ManagerID')}), "
+        f"o AS (SELECT extract_date, count(*) AS n FROM m WHERE m.key IS NULL OR (NOT EXISTS (SELECT 1 FROM hr_data "
+        f"WHERE {R.int_key('EmpID')} = m.key) AND NOT EXISTS (SELECT 1 FROM hr_delta d WHERE "
+        f"{R.int_key('d.EmpID')} = m.key AND d.extract_date <= m.extract_date)) GROUP BY extract_date) "
+        + " UNION ALL ".join(parts))
+
+
+PROFILE_TREND_SQL = _trend_sql()

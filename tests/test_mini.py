@@ -107,3 +107,32 @@ def test_tenure_by_department_against_brute_force(spark):
         assert count == len(days)
         assert abs(avg - sum(days) / len(days) / 365.25) < 1e-9
         assert abs(med - median(days) / 365.25) < 1e-9
+
+
+def test_profile_trend_judges_managers_by_employees_known_by_each_date(spark):
+    from datetime import date
+
+    from peoplelake.plans import profile
+    from tests.fixtures import extract
+
+    base = extract(spark, [dict(EmpID="1", Employee_Name="Ash, Bo")])  # made-up employees
+    day1, day2 = date(2026, 1, 1), date(2026, 1, 2)
+    rows = [(day1, dict(EmpID="2", Employee_Name="Birch, Cy", ManagerID="1")),
+            (day1, dict(EmpID="3", Employee_Name="Elm", ManagerID="4.0")),
+            (day1, dict(EmpID="3", Employee_Name="elm ", ManagerID="x")),
+            (day2, dict(EmpID="4", Employee_Name="Fir, Gil", ManagerID="4")),
+            (day2, dict(EmpID="5", Employee_Name="Oak", ManagerID=None))]
+    changes = extract(spark, [r for d, r in rows if d == day1]).withColumn("extract_date", F.lit(day1)).unionByName(
+        extract(spark, [r for d, r in rows if d == day2]).withColumn("extract_date", F.lit(day2)))
+
+    got = {(r["extract_date"], r["Anomaly_Type"]): r["Affected_Row_Count"]
+           for r in profile.profile_trend(changes, base).collect()}
+    assert len(got) == 2 * 15
+    # Day 1: manager 4 is not known until day 2 and "x" is no id; day 2: manager 4 is known.
+    assert got[(day1, profile.ORPHAN_MANAGERS)] == 2
+    assert got[(day2, profile.ORPHAN_MANAGERS)] == 0
+    assert got[(day1, profile.DUPLICATE_IDS)] == 1
+    assert got[(day1, profile.DUPLICATE_NAMES)] == 1
+    assert got[(day2, profile.DUPLICATE_IDS)] == 0
+    assert got[(day2, profile.MISSING_MANAGER)] == 1
+    assert got[(day1, profile.MISSING_MANAGER)] == 0

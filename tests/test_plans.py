@@ -15,7 +15,7 @@ PLANNED = ["profile_report", "silver_emp", "silver_snapshot", "view_fact_snapsho
            "check_lengths", "audit_terminated_without_date", "headcount_by_department",
            "turnover_by_recruitment_source", "engagement_by_department", "manager_span_of_control",
            "salary_quantiles_by_department", "approx_distinct_profile", "terminations_by_month",
-           "duplicate_person_candidates", "clean_person_names", "cast_dates", "tenure_by_department"]
+           "duplicate_person_candidates", "clean_person_names", "cast_dates", "tenure_by_department", "profile_trend"]
 
 
 def plan_text(df) -> str:
