@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peoplelake.llm.mixing import mix_to_weights, word_count
+from peoplelake.llm.near_duplicates import near_duplicate_groups
 from peoplelake.llm.packing import pack_documents
 from peoplelake.llm.secret_scan import secret_report
 from peoplelake.llm.sharding import shard_documents
@@ -50,3 +51,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in eight shards of nearly equal bytes."""
     return shard_documents(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
