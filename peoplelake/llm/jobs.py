@@ -7,11 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peoplelake.llm.lattice import near_duplicate_vectors
+from peoplelake.llm.main_text import extract_main_text
 from peoplelake.llm.mixing import mix_to_weights, word_count
 from peoplelake.llm.near_duplicates import near_duplicate_groups
+from peoplelake.llm.neighbours import nearest_vectors
 from peoplelake.llm.packing import pack_documents
 from peoplelake.llm.secret_scan import secret_report
 from peoplelake.llm.sharding import shard_documents
+from peoplelake.llm.toxicity import toxicity_report
 from peoplelake.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -56,3 +60,24 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is, by a classifier trained on the labelled ones."""
+    return toxicity_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that every embedding belongs to."""
+    return near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest embeddings of each one whose id is divisible by 50."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    return nearest_vectors(embeddings, embeddings.where(F.col("vec_id") % 50 == 0))
