@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peoplelake.llm.katz import score_documents
 from peoplelake.llm.lattice import near_duplicate_vectors
 from peoplelake.llm.main_text import extract_main_text
 from peoplelake.llm.mixing import mix_to_weights, word_count
@@ -15,7 +16,7 @@ from peoplelake.llm.neighbours import nearest_vectors
 from peoplelake.llm.packing import pack_documents
 from peoplelake.llm.secret_scan import secret_report
 from peoplelake.llm.sharding import shard_documents
-from peoplelake.llm.toxicity import toxicity_report
+from peoplelake.llm.toxicity import fold, toxicity_report
 from peoplelake.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -81,3 +82,8 @@ def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest embeddings of each one whose id is divisible by 50."""
     embeddings = read_table(spark, tables_dir, "embeddings")
     return nearest_vectors(embeddings, embeddings.where(F.col("vec_id") % 50 == 0))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log probability of every document under a word-pair model of those outside of fold 1."""
+    return score_documents(read_table(spark, tables_dir, "documents"), fold(F.col("doc_id")) != 1)
