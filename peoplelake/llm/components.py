@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from peoplelake.session import ensure_checkpointing
 
+#: Links that one task takes at least, so that rounds over few links don't write thousands of tiny files.
+TASK_LINKS = 250_000
+
 
 def component_roots(links: DataFrame, a: str, b: str) -> DataFrame:
     """(node, root) for every node with a link to another: the smallest node reachable from it.
@@ -23,10 +26,11 @@ def component_roots(links: DataFrame, a: str, b: str) -> DataFrame:
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v") % 2**40)).first()
         if state == seen or not state[0]:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(edges.select("v", "v").distinct())
-        seen = state
+        seen, tasks = state, 4 + state[0] // TASK_LINKS
+        edges = edges.coalesce(tasks)
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).coalesce(tasks)
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = small.union(least).distinct().checkpoint()
+        edges = small.union(least).distinct().coalesce(tasks).checkpoint()

@@ -24,8 +24,8 @@ from peoplelake.llm.words import mix, runs_of, text_bytes, text_slices, word_has
 from peoplelake.session import ensure_checkpointing
 
 WORDS, SLOTS, CHUNK, DISTANCE = 5, 64, 4, 31
-#: Documents filed under one key are compared as joined pairs up to this many, and in tiles beyond.
-TILE = 512
+#: Shingles that documents compared with each other in one task have at most, a document counting as BASE more.
+TILE, BASE = 2_000_000, 2_000
 #: Up to this many ids are broadcast to pick out their documents; more are joined by key.
 BROADCAST_IDS = 2_000_000
 
@@ -120,22 +120,20 @@ def _links(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _tile_links(key, table):
-    """Links within one tile: documents of part ``row`` against those of part ``column`` of a key's documents."""
-    part, group = np.asarray(table["part"]), np.asarray(table["root"])
-    doc = np.asarray(table["doc"])
+    """Links between documents of part ``row`` and part ``column`` that lie in one cluster but in different groups."""
+    _, _, row, column = (k.as_py() for k in key)
+    part, cluster, root, doc = (table[c].to_numpy().copy() for c in ("part", "cluster", "root", "doc"))
     slots = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, SLOTS)
     members = [np.frombuffer(m, np.uint64) for m in table["members"].to_pylist()]
     sizes = np.array([len(m) for m in members])
-    row, column = key[1].as_py(), key[2].as_py()
     others, found = np.flatnonzero(part == column), []
     for i in np.flatnonzero(part == row).tolist():
-        j = others[(group[others] != group[i]) & ((doc[others] > doc[i]) | (row != column))]
+        j = others[(cluster[others] == cluster[i]) & (root[others] != root[i]) & ((doc[others] > doc[i]) | (row != column))]
         j = j[4 * np.minimum(sizes[j], sizes[i]) >= 3 * np.maximum(sizes[j], sizes[i])]
         for k in j[(slots[j] != slots[i]).sum(axis=1) <= DISTANCE].tolist():
-            shared = len(np.intersect1d(members[i], members[k], assume_unique=True))
-            if _similar(sizes[i], sizes[k], shared):
+            if root[k] != root[i] and _similar(sizes[i], sizes[k], len(np.intersect1d(members[i], members[k], assume_unique=True))):
                 found.append((doc[i], doc[k]))
-                group[group == group[k]] = group[i]  # what is linked already needs no further comparison
+                root[root == root[k]] = root[i]  # one group now, which needs no further comparison
     a, b = np.array(found, np.int64).reshape(-1, 2).T
     return pa.table({"a": a, "b": b})
 
@@ -148,9 +146,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     read. Rows of equal doc_id are one document; without one, a row is kept unless its text is another's.
 
     Equal sets become one class first, so exact copies cost nothing. Under each key all classes are
-    compared with the smallest; most groups are whole then. Only classes of one key that are still apart
-    are compared with each other, many of them in tiles that return links alone. No pair is left
-    out; the comparisons grow with the square of a key's classes only where these are alike but not linked.
+    compared with the smallest; most groups are whole then. Classes that share a key but are still apart form
+    clusters, which are compared in full, large ones in tiles of bounded size that return links alone. No pair is
+    left out; comparisons grow with the square of a cluster, so only where many texts are alike but not linked.
     """
     ensure_checkpointing(docs.sparkSession)
     texts = docs.select("doc_id", "text")
@@ -159,7 +157,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = (sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
                .agg(F.min("doc_id").alias("doc"), F.first("signature").alias("signature")).checkpoint())
     keys = classes.select("doc", "signature").mapInArrow(_file, "key bigint, doc bigint")
-    pivots = keys.groupBy("key").agg(F.min("doc").alias("pivot"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    pivots = keys.groupBy("key").agg(F.min("doc").alias("pivot"), F.max("doc").alias("last")).where("pivot < last").drop("last")
     filed = keys.join(pivots, "key").checkpoint()
 
     ids = filed.select(F.col("doc").alias("doc_id")).distinct().checkpoint()
@@ -173,17 +171,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     apart = placed.groupBy("key").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where("_low < _high").select("key")
     rest = placed.join(apart, "key").checkpoint()
 
-    small = rest.where(F.col("size") <= TILE).select("key", "doc", "root", "pivot")
-    pairs = (small.withColumnsRenamed({"doc": "a", "root": "root_a"}).drop("pivot")
-             .join(small.withColumnsRenamed({"doc": "b", "root": "root_b"}), "key")
-             .where("a < b and root_a != root_b and a != pivot").select("a", "b").distinct())
-    parts = F.ceil(F.col("size") / TILE).cast("int")
-    large = (rest.where(F.col("size") > TILE).withColumn("part", F.pmod(F.xxhash64("doc"), parts).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    lows = rest.groupBy("key").agg(F.min("doc").alias("low"))
+    together = component_roots(rest.join(lows, "key").select("doc", "low").distinct(), "doc", "low")
+    near = (rest.select("doc", "root").distinct().join(together.withColumnsRenamed({"node": "doc", "root": "cluster"}), "doc")
+            .join(classes, "doc").select("doc", "root", "cluster", "signature", (F.col("n_shingles") + BASE).alias("weight")).checkpoint())
+    bins = max(1, -(-(near.agg(F.sum("weight")).first()[0] or 0) // TILE))
+    loads = near.groupBy("cluster").agg(F.ceil(F.sum("weight") / TILE).cast("int").alias("parts"))
+    tiled = (near.join(loads, "cluster").withColumn("part", F.pmod(F.xxhash64("doc"), "parts").cast("int"))
+             .withColumn("large", F.col("parts") > 1)
+             .withColumn("place", F.when(F.col("large"), F.col("cluster")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(bins))))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .withColumn("row", F.least("part", "other")).withColumn("column", F.greatest("part", "other"))
-             .select("key", "row", "column", "part", "doc", "root").join(classes.select("doc", "signature"), "doc").join(sets, "doc"))
-    tiles = large.groupBy("key", "row", "column").applyInArrow(_tile_links, "a bigint, b bigint")
-    linked = component_roots(links.union(_links(pairs, classes, sets)).union(tiles), "a", "b")
+             .drop("weight", "parts", "other").join(sets, "doc"))
+    tiles = tiled.groupBy("large", "place", "row", "column").applyInArrow(_tile_links, "a bigint, b bigint")
+    linked = component_roots(links.union(tiles), "a", "b")
 
     named = classes.join(linked.withColumnRenamed("node", "doc"), "doc", "left").select(
         *same, F.coalesce("root", "doc").alias("component_id"))
