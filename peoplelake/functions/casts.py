@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from peoplelake.functions.text import _col
 
 # Optional sign and digits only.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 # Optional sign, digits with an optional point and fraction, or a point and digits.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # As DECIMAL_PATTERN, optionally followed by an exponent.
-FLOAT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+FLOAT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Accepted date spellings after trimming: M/D/YYYY, M/D/YY, YYYY-MM-DD, YYYYMMDD.
-MDY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})$"
-ISO_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-COMPACT_PATTERN = r"^([0-9]{4})([0-9]{2})([0-9]{2})$"
+MDY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})\z"
+ISO_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+COMPACT_PATTERN = r"^([0-9]{4})([0-9]{2})([0-9]{2})\z"
 # Two-digit years below this value are in the 2000s, the others in the 1900s.
 CENTURY_PIVOT = 50
 

@@ -491,8 +491,9 @@ def manager_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def active_headcount_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Active headcount per department whenever it changes in the change extracts."""
-    return changes.active_headcount_changes(read_changes(spark, tables_dir))
+    """Active headcount per department from the full extract on, whenever the change extracts alter it."""
+    return changes.active_headcount_changes(
+        changes.with_full_extract(read_extract(spark, tables_dir), read_changes(spark, tables_dir)))
 
 
 def load_csv_extract(spark: SparkSession, csv_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ NULL_KEY_BUCKETS = 4096
 def spread_null_key(key: Column, row: list[Column]) -> Column:
     """A 64-bit join key: the key itself, or for NULL a bucketed value no id can take.
 
-    The bucket is a hash of the row's values, so a recomputed task sends every
+    The bucket is a hash of the row's other keys, so a recomputed task sends every
     row to the same place again.
     """
     as_long = key.cast("long")
@@ -43,7 +43,7 @@ def left_lookup(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str,
     numeric = not isinstance(dim.schema[dim_key].dataType, T.StringType)
     if numeric:
         dkey = F.col(dim_key).cast("long")
-        fkey = spread_null_key(F.col(fact_key), [F.col(c) for c in fact.columns])
+        fkey = spread_null_key(F.col(fact_key), [F.col(c) for c in fact.columns if c.endswith("_id")] or [F.col(c) for c in fact.columns])
     else:
         dkey, fkey = F.col(dim_key), F.col(fact_key)
     d = dim.select(dkey.alias(tag + "dk"), *[F.col(c).alias(out) for c, out in take.items()])

@@ -153,16 +153,18 @@ def _merge_dim_sql() -> str:
 MERGE_DIM_EMP_STABLE_KEYS_SQL = _merge_dim_sql()
 
 
-def attribute_changes(history: DataFrame, column: str) -> DataFrame:
-    """Changes of one tracked attribute between an employee's consecutive versions:
-    (emp_id, changed_on, old value, new value). NULL counts as a value."""
-    by_version = Window.partitionBy("emp_id").orderBy("valid_from")
-    previous = history.select("emp_id", "valid_from", column,
-                              F.lag(column).over(by_version).alias("__old"),
-                              F.row_number().over(by_version).alias("__n"))
-    changed = previous.filter((F.col("__n") > 1) & ~F.col(column).eqNullSafe(F.col("__old")))
-    return changed.select("emp_id", F.col("valid_from").alias("changed_on"),
-                          F.col("__old").alias(f"old_{column}"), F.col(column).alias(f"new_{column}"))
+def attribute_changes(history: DataFrame, column: str, missing: int | None = None) -> DataFrame:
+    """Changes of one tracked attribute of an employee: (emp_id, changed_on, old value, new value).
+
+    Each version is compared with the last one whose value is known. NULL, and ``missing`` where it
+    stands for unreadable text, is no value and so no change.
+    """
+    value = F.col(column) if missing is None else F.when(F.col(column) != missing, F.col(column))
+    before = Window.partitionBy("emp_id").orderBy("valid_from").rowsBetween(Window.unboundedPreceding, -1)
+    known = history.select("emp_id", "valid_from", value.alias(column))
+    previous = known.withColumn("__old", F.last(column, ignorenulls=True).over(before))
+    return previous.filter(F.col(column) != F.col("__old")).select(
+        "emp_id", F.col("valid_from").alias("changed_on"), F.col("__old").alias(f"old_{column}"), F.col(column).alias(f"new_{column}"))
 
 
 def department_transfers(changes: DataFrame) -> DataFrame:
@@ -172,7 +174,7 @@ def department_transfers(changes: DataFrame) -> DataFrame:
 
 def salary_changes(changes: DataFrame) -> DataFrame:
     """Salary changes between consecutive versions, with the date of each change."""
-    return attribute_changes(employee_history(changes), "salary")
+    return attribute_changes(employee_history(changes), "salary", missing=0)
 
 
 def manager_changes(changes: DataFrame) -> DataFrame:
@@ -180,17 +182,23 @@ def manager_changes(changes: DataFrame) -> DataFrame:
     return attribute_changes(employee_history(changes), "manager_id")
 
 
-def _changes_sql(column: str) -> str:
-    return (f"WITH h AS ({EMPLOYEE_HISTORY_SQL}), p AS (SELECT emp_id, valid_from, {column}, "
-            f"lag({column}) OVER (PARTITION BY emp_id ORDER BY valid_from) AS old, "
-            f"row_number() OVER (PARTITION BY emp_id ORDER BY valid_from) AS n FROM h) "
-            f"SELECT emp_id, valid_from AS changed_on, old AS old_{column}, {column} AS new_{column} FROM p "
-            f"WHERE n > 1 AND {column} IS DISTINCT FROM old")
+def _changes_sql(column: str, value: str) -> str:
+    return (f"WITH h AS ({EMPLOYEE_HISTORY_SQL}), k AS (SELECT emp_id, valid_from, {value} AS v FROM h), p AS (SELECT *, "
+            "last_value(v IGNORE NULLS) OVER (PARTITION BY emp_id ORDER BY valid_from "
+            "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS old FROM k) "
+            f"SELECT emp_id, valid_from AS changed_on, old AS old_{column}, v AS new_{column} FROM p WHERE v <> old")
+
+
+DEPARTMENT_TRANSFERS_SQL = _changes_sql("dept_id", "dept_id")
+SALARY_CHANGES_SQL = _changes_sql("salary", "nullif(salary, 0)")
+MANAGER_CHANGES_SQL = _changes_sql("manager_id", "manager_id")
 
 
-DEPARTMENT_TRANSFERS_SQL = _changes_sql("dept_id")
-SALARY_CHANGES_SQL = _changes_sql("salary")
-MANAGER_CHANGES_SQL = _changes_sql("manager_id")
+def with_full_extract(extract: DataFrame, changes: DataFrame) -> DataFrame:
+    """``changes`` preceded by the rows of the full extract, dated one day before the first change."""
+    first = changes.agg(F.min("extract_date")).first()[0]
+    day = F.date_sub(F.lit(first), 1)
+    return extract.withColumns({"extract_date": day, "received_at": day.cast("timestamp")}).unionByName(changes)
 
 
 def active_headcount_changes(changes: DataFrame) -> DataFrame:
@@ -217,8 +225,11 @@ def active_headcount_changes(changes: DataFrame) -> DataFrame:
                          F.sum("delta").over(running).cast("long").alias("active_employees"))
 
 
+_FULL_SQL = ("(SELECT (SELECT min(extract_date) FROM hr_delta) - 1 AS extract_date, "
+             "CAST((SELECT min(extract_date) FROM hr_delta) - 1 AS TIMESTAMP) AS received_at, * FROM hr_data "
+             "UNION ALL SELECT * FROM hr_delta)")
 ACTIVE_HEADCOUNT_CHANGES_SQL = (
-    f"WITH h AS ({EMPLOYEE_HISTORY_SQL}), a AS (SELECT * FROM h WHERE empstatus_id IN (1, 2, 3)), "
+    f"WITH h AS ({EMPLOYEE_HISTORY_SQL.replace('FROM hr_delta', 'FROM ' + _FULL_SQL)}), a AS (SELECT * FROM h WHERE empstatus_id IN (1, 2, 3)), "
     "ev AS (SELECT dept_id, valid_from AS d, 1 AS delta FROM a UNION ALL "
     "SELECT dept_id, valid_to AS d, -1 AS delta FROM a WHERE valid_to IS NOT NULL), "
     "g AS (SELECT dept_id, d FROM ev GROUP BY dept_id, d HAVING sum(delta) <> 0) "

@@ -166,27 +166,10 @@ def _broken_sql(table: str, key: str | None, not_null: list[str], widths: dict[s
     return f"(SELECT count(*) FILTER (WHERE {' OR '.join(conds)}) FROM {table})"
 
 
-_RANGES_SQL = ["salary >= 0", "absences >= 0", "dayslatelast30 >= 0", "engagementsurvey BETWEEN 0 AND 5",
-               "empsatisfaction BETWEEN 1 AND 5"]
 _SILVER_TABLES = ["emp", "position", "manager", "department", "recruitment", "performance", "emp_status",
                   "hr_snapshot"]
 
 
-def _view_report_sql() -> str:
-    cte = gold_views.VIEW_MODEL_CTE
-    rows = ["SELECT 'bronze' AS layer, 'hr_data' AS table_name, (SELECT count(*) FROM hr_data) AS row_count, "
-            "CAST(0 AS BIGINT) AS violations"]
-    for t in _SILVER_TABLES:
-        broken = _broken_sql(t, checks.PRIMARY_KEYS.get(t), checks.NOT_NULL.get(t, []), checks.WIDTHS[t],
-                             _RANGES_SQL if t == "hr_snapshot" else [])
-        rows.append(f"SELECT 'silver', '{t}', (SELECT count(*) FROM {t}), {broken}")
-    for v, src in [("v_dim_employee", "v_dim_employee"), ("v_dim_position", "v_dim_position"),
-                   ("v_dim_manager", "manager"), ("v_dim_performance", "performance"),
-                   ("v_dim_recruitment", "recruitment"), ("v_fact_hr_snapshot", "v_fact_hr_snapshot")]:
-        rows.append(f"SELECT 'gold', '{v}', (SELECT count(*) FROM {src}), CAST(0 AS BIGINT)")
-    return cte + " UNION ALL ".join(rows)
-
-
 def _star_report_sql() -> str:
     fk_sql = checks.CHECK_FOREIGN_KEYS_SQL
     cte = fk_sql[:fk_sql.index(" SELECT 'sk_emp'")]
@@ -206,5 +189,4 @@ def _star_report_sql() -> str:
             "SELECT * FROM gold_report WHERE (SELECT sum(violations) FROM silver_report) = 0")
 
 
-REFRESH_VIEW_MODEL_SQL = _view_report_sql()
 REFRESH_STAR_MODEL_SQL = _star_report_sql()

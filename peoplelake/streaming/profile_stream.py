@@ -5,8 +5,9 @@ counts, and one row per id, name and manager id) and appended under its
 batch id. A
 batch's partials count once: they are written to a folder of their own
 attempt, and a small commit marker naming that attempt is written after
-them, never replaced. A batch replayed after a failure writes a new attempt
-but the first committed marker wins, so nothing is lost or counted twice.
+them. A batch replayed after a failure writes a new attempt with a marker of its
+own, and one completed marker a batch counts, so nothing is lost or counted twice
+even if a stop interrupts the writing of a marker.
 The report merges the committed partials of all batches.
 """
 
@@ -31,13 +32,14 @@ def _write_batch(home: str):
         parts.write.mode("errorifexists").parquet(path)
         spark = batch.sparkSession
         marker = spark.createDataFrame([(int(batch_id), attempt)], "batch long, attempt string")
-        marker.coalesce(1).write.mode("ignore").parquet(os.path.join(home, "commits", f"batch={batch_id}"))
+        marker.coalesce(1).write.mode("append").parquet(os.path.join(home, "commits"))
     return write
 
 
 def committed_partials(spark: SparkSession, home: str) -> DataFrame:
     """Partials of every batch, each from its committed attempt only."""
-    commits = spark.read.parquet(os.path.join(home, "commits"))
+    markers = spark.read.schema("batch long, attempt string").parquet(os.path.join(home, "commits"))
+    commits = markers.groupBy("batch").agg(F.min("attempt").alias("attempt"))
     parts = spark.read.parquet(os.path.join(home, "partials"))
     # One marker row per micro-batch: a small table, bounded by the number of batches run.
     return parts.join(F.broadcast(commits), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
@@ -55,7 +57,9 @@ def profile_changes(spark: SparkSession, source: str, home: str | None = None,
     query.awaitTermination()
     try:
         partials = committed_partials(spark, home)
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         # No batch has been committed yet: the report over no rows.
         return profile.profile_report(spark.createDataFrame([], BRONZE_SCHEMA), table)
     return profile.report_from_partials(profile.merge_partials([partials]), table)

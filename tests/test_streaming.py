@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+from peoplelake.schema import DELTA_SCHEMA
 from peoplelake.streaming.delta_ingest import ingest_changes
 from peoplelake.streaming.profile_stream import profile_changes
 from tests.conftest import tables
@@ -28,3 +30,33 @@ def test_restart_neither_loses_nor_repeats(spark, scratch):
     once = {r["Anomaly_Type"]: r["Affected_Row_Count"] for r in profile_changes(spark, source, report_home).collect()}
     twice = {r["Anomaly_Type"]: r["Affected_Row_Count"] for r in profile_changes(spark, source, report_home).collect()}
     assert once == twice
+
+
+def _deliver(spark, folder, name, rows):
+    """One change file with made-up rows: (extract date, arrival time, employee id)."""
+    data = [(dt.date.fromisoformat(d), dt.datetime.fromisoformat(t), *([None] * 36)) for d, t, _ in rows]
+    df = spark.createDataFrame(data, DELTA_SCHEMA)
+    ids = spark.createDataFrame([(dt.datetime.fromisoformat(t), e) for _, t, e in rows], "received_at timestamp, e string")
+    df.drop("EmpID").join(ids, "received_at").withColumnRenamed("e", "EmpID").select(*DELTA_SCHEMA.fieldNames()).coalesce(1).write.parquet(
+        os.path.join(folder, name))
+
+
+def test_older_deliveries_are_kept_and_repeats_stored_once(spark, scratch):
+    june = [("2026-06-01", "2026-06-01T09:00:00", "1"), ("2026-06-02", "2026-06-02T09:00:00", "2")]
+    may = [("2026-05-01", "2026-05-01T09:00:00", "3"), ("2026-05-02", "2026-05-02T09:00:00", "4")]
+    landing, home, log = (os.path.join(scratch, x) for x in ("landing", "home", "log"))
+    for k, rows in enumerate([june, may, june + may]):
+        _deliver(spark, landing, f"d{k}", rows)
+        stored = ingest_changes(spark, os.path.join(landing, "*"), home, log)
+    assert sorted(r.EmpID for r in stored.collect()) == ["1", "2", "3", "4"]
+    again = ingest_changes(spark, os.path.join(landing, "*"), os.path.join(scratch, "new home"), log)
+    assert again.count() == 4
+
+
+def test_interrupted_marker_does_not_hide_a_batch(spark, scratch):
+    source = os.path.join(tables("sf0.001"), "hr_delta.parquet")
+    home = os.path.join(scratch, "profile")
+    os.makedirs(os.path.join(home, "commits", "_temporary", "0"))
+    clean = profile_changes(spark, source, os.path.join(scratch, "clean")).collect()
+    assert profile_changes(spark, source, home).collect() == clean
+    assert any(r["Affected_Row_Count"] for r in clean)
