@@ -23,7 +23,7 @@ from peoplelake.llm.tokens import token_ids
 from peoplelake.llm.words import text_slices
 
 WINDOW, UNIT = 4096, 16
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 
 def non_negative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ from peoplelake.llm.words import text_bytes, word_hashes
 _MARK = "\x01"
 _TOGETHER = 64
 #: Words whose ids a Python process remembers, about 50 bytes each.
-REMEMBERED = 1_500_000
+REMEMBERED = 600_000
 
 
 @cache
