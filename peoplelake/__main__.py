@@ -30,13 +30,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master; default: as configured")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--output", default=None, help="write the result here as Parquet")
+    parser.add_argument("--csv", action="store_true", help="refresh jobs: tables_dir holds the extract as CSV files")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
     if args.job in ("refresh_view_model", "refresh_star_model"):
         from peoplelake.plans import refresh
         run = getattr(refresh, args.job)
-        result = run(read_extract(spark, args.tables_dir), warehouse_root(spark))
+        extract = jobs.load_csv_extract(spark, args.tables_dir) if args.csv else read_extract(spark, args.tables_dir)
+        result = run(extract, warehouse_root(spark))
         result.report.orderBy("layer", "table_name").show(100, truncate=False)
         return 0 if result.ok else 1
     df = available_jobs()[args.job](spark, args.tables_dir)

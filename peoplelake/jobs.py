@@ -99,14 +99,17 @@ def view_dim_recruitment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def view_fact_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _view_gold(spark, tables_dir)["v_fact_hr_snapshot"]
+    layer = silver.view_silver_layer(read_extract(spark, tables_dir))
+    return gold_views.view_gold_layer(layer, sinks.stored)["v_fact_hr_snapshot"]
 
 
 # --- gold, surrogate-key model ----------------------------------------------
 
 def _star_dims(spark: SparkSession, tables_dir: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Silver tables and dimensions; the small ones are stored, so that Spark broadcasts them to the fact."""
     layer = silver.star_silver_layer(read_extract(spark, tables_dir))
-    return layer, star.star_dimensions(layer)
+    dims = star.star_dimensions(layer)
+    return layer, dims | {name: sinks.stored(dims[name]) for name in star.SMALL_DIMENSIONS}
 
 
 def _star_dim(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -144,19 +147,21 @@ def star_dim_emp_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, tables_dir: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame], DataFrame]:
+    """Silver tables, dimensions and the fact without row numbers, which few readers need."""
     layer, dims = _star_dims(spark, tables_dir)
-    return layer, dims, star.star_fact_snapshot(layer["hr_snapshot"], dims)
+    return layer, dims, star.keyed_snapshot(layer["hr_snapshot"], dims)
 
 
 def star_fact_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _star(spark, tables_dir)[2]
+    layer, dims = _star_dims(spark, tables_dir)
+    return star.star_fact_snapshot(layer["hr_snapshot"], dims)
 
 
 # --- audits -------------------------------------------------------------------
 
 def audit_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     layer = silver.view_silver_layer(read_extract(spark, tables_dir))
-    gold = gold_views.view_gold_layer(layer)
+    gold = gold_views.view_gold_layer(layer, sinks.stored)
     return audits.audit_view_counts(layer["hr_snapshot"], gold["v_fact_hr_snapshot"])
 
 
@@ -183,7 +188,7 @@ def audit_layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_missing_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.audit_missing_keys(_star(spark, tables_dir)[2])
+    return audits.audit_missing_keys(star_fact_snapshot(spark, tables_dir))
 
 
 def audit_manager_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -420,14 +425,18 @@ def merge_dim_emp_stable_keys(spark: SparkSession, tables_dir: str) -> DataFrame
 def ingest_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the CSV extract into bronze.hr_data, quarantining malformed records.
 
-    Stores the loaded rows and the rejected lines (with file name and line
-    number) as new table versions and returns the loaded table.
+    Stores the loaded rows, their row and column counts and the rejected lines (with
+    file name and line number) as new table versions and returns the loaded table.
     """
-    records, rejected = csv.parse_csv_lines(read_csv_lines(spark, tables_dir))
-    root = warehouse_root(spark)
-    run_id = sinks.new_run_id()
+    return _store_csv(*csv.parse_csv_lines(read_csv_lines(spark, tables_dir)))
+
+
+def _store_csv(records: DataFrame, rejected: DataFrame) -> DataFrame:
+    root, run_id = warehouse_root(records.sparkSession), sinks.new_run_id()
     sinks.replace_table(rejected, root, "bronze", "hr_data_quarantine", run_id)
-    return sinks.replace_table(records, root, "bronze", "hr_data", run_id)
+    loaded = sinks.replace_table(records, root, "bronze", "hr_data", run_id)
+    sinks.replace_table(clean.load_audit(loaded), root, "audit", "load_audit", run_id)
+    return loaded
 
 
 def assign_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -503,8 +512,4 @@ def load_csv_extract(spark: SparkSession, csv_dir: str) -> DataFrame:
     returns the loaded table. Quoted line breaks are accepted, which makes
     Spark read each file in one task.
     """
-    records, rejected = csv.read_csv_files(spark, csv_dir, multi_line=True)
-    root = warehouse_root(spark)
-    run_id = sinks.new_run_id()
-    sinks.replace_table(rejected, root, "bronze", "hr_data_quarantine", run_id)
-    return sinks.replace_table(records, root, "bronze", "hr_data", run_id)
+    return _store_csv(*csv.read_csv_files(spark, csv_dir, multi_line=True))

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 def largest_per_key(df: DataFrame, keys: list[str], order: list[str | Column]) -> DataFrame:
     """One row per key: the row whose ``order`` values (compared in turn,
     NULL lowest, text by code point) are largest. All of the row's columns
-    are kept; keys come first."""
+    are kept, once each; keys come first."""
     others = [c for c in df.columns if c not in keys]
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranked = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order_cols)],
-                      *[F.col(c).alias(c) for c in others])
+    ranked = F.struct(*[F.col(o) if isinstance(o, str) else o.alias(f"__o{i}") for i, o in enumerate(order)],
+                      *[F.col(c) for c in others if c not in [o for o in order if isinstance(o, str)]])
     best = df.groupBy(*keys).agg(F.max(ranked).alias("__best"))
     return best.select(*keys, *[F.col("__best").getField(c).alias(c) for c in others])

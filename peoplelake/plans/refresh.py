@@ -17,13 +17,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from peoplelake.plans import audits, checks, clean, gold_views, profile, silver, star
 from peoplelake.schema import BRONZE_SCHEMA
 from peoplelake.sources import sinks
 
+#: Layer under which the silver versions behind the gold views are published; both models have a silver layer.
+VIEW_TABLES = "view_model"
 REPORT_SCHEMA = "layer string, table_name string, row_count bigint, violations bigint"
 
 
@@ -51,10 +53,12 @@ def _count_rows(layer: str, name: str, df: DataFrame, violations: DataFrame | No
         .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count", "violations")
 
 
-def _finish(spark: SparkSession, root: str, parts: list[DataFrame], run_id: str,
-            failed_layer: str | None) -> RefreshResult:
-    # The report has one small row per table; it is computed once and stored.
-    rows = reduce(DataFrame.unionByName, parts).collect()
+def _collected(parts: list[DataFrame]) -> list[Row]:
+    """The report rows of some tables, one small row each."""
+    return reduce(DataFrame.unionByName, parts).collect()
+
+
+def _finish(spark: SparkSession, root: str, rows: list[Row], run_id: str, failed_layer: str | None) -> RefreshResult:
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
     stored = sinks.replace_table(report, root, "audit", "refresh_report", run_id)
     return RefreshResult(stored, failed_layer is None, failed_layer)
@@ -74,6 +78,16 @@ def _stage(spark: SparkSession, tables: dict[str, DataFrame], root: str, layer:
     return paths, {name: spark.read.parquet(p) for name, p in paths.items()}
 
 
+def open_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Register the six gold views of the last valid view-model refresh by name in this session."""
+    versions = sinks.published_versions(spark, root)
+    views = gold_views.view_gold_layer({name: spark.read.parquet(path) for (layer, name), path in versions.items()
+                                        if layer == VIEW_TABLES})
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+    return views
+
+
 def refresh_view_model(raw: DataFrame, root: str) -> RefreshResult:
     """Rebuild the view model: bronze, profiling, validated silver, gold views, audits.
 
@@ -90,12 +104,12 @@ def refresh_view_model(raw: DataFrame, root: str) -> RefreshResult:
     parts = [_count_rows("bronze", "hr_data", bronze, None)]
     parts += [_count_rows("silver", n, staged[n], violations[n]) for n in staged]
     parts += [_count_rows("gold", n, v, None) for n, v in gold.items()]
-    rows = reduce(DataFrame.unionByName, parts).collect()
+    rows = _collected(parts)
     failed = any(r["violations"] for r in rows if r["layer"] == "silver")
     if not failed:
-        published = {n: sinks.publish_version(spark, root, "silver", n, p) for n, p in paths.items()}
-        views = gold_views.view_gold_layer(published)
-        sinks.publish_views(views)
+        published = sinks.publish_layer(spark, root, "silver", paths)
+        sinks.publish_layer(spark, root, VIEW_TABLES, paths)
+        views = open_views(spark, root)
         fact = views["v_fact_hr_snapshot"]
         sinks.replace_table(audits.audit_view_counts(published["hr_snapshot"], fact), root, "audit",
                             "view_counts", run_id)
@@ -105,9 +119,7 @@ def refresh_view_model(raw: DataFrame, root: str) -> RefreshResult:
         sinks.replace_table(audits.audit_terminated_without_date(
             published["hr_snapshot"], published["emp"], published["emp_status"]),
             root, "audit", "terminated_without_date", run_id)
-    report = spark.createDataFrame(rows, REPORT_SCHEMA)
-    stored = sinks.replace_table(report, root, "audit", "refresh_report", run_id)
-    return RefreshResult(stored, not failed, "silver" if failed else None)
+    return _finish(spark, root, rows, run_id, "silver" if failed else None)
 
 
 def refresh_star_model(raw: DataFrame, root: str) -> RefreshResult:
@@ -122,15 +134,13 @@ def refresh_star_model(raw: DataFrame, root: str) -> RefreshResult:
     spark = raw.sparkSession
     run_id = sinks.new_run_id()
     bronze = _load_bronze(raw, root, run_id)
-    parts = [_count_rows("bronze", "hr_data", bronze, None)]
-
     paths, staged = _stage(spark, silver.star_silver_layer(bronze), root, "silver", run_id)
     silver_violations = checks.star_silver_violations(staged)
-    silver_rows = [_count_rows("silver", n, staged[n], silver_violations[n]) for n in staged]
-    checked = reduce(DataFrame.unionByName, silver_rows).collect()
-    if any(r["violations"] for r in checked):
-        return _finish(spark, root, parts + silver_rows, run_id, "silver")
-    published = {n: sinks.publish_version(spark, root, "silver", n, p) for n, p in paths.items()}
+    rows = _collected([_count_rows("bronze", "hr_data", bronze, None),
+                       *[_count_rows("silver", n, staged[n], silver_violations[n]) for n in staged]])
+    if any(r["violations"] for r in rows):
+        return _finish(spark, root, rows, run_id, "silver")
+    published = sinks.publish_layer(spark, root, "silver", paths)
 
     dim_paths, dims = _stage(spark, star.star_dimensions(published), root, "gold", run_id)
     fact = star.star_fact_snapshot(published["hr_snapshot"], dims)
@@ -140,18 +150,18 @@ def refresh_star_model(raw: DataFrame, root: str) -> RefreshResult:
     gold_rows = [_count_rows("gold", n, dims[n], dim_violations[n]) for n in dims]
     gold_rows.append(_count_rows("gold", "fact_hr_snapshot", fact_stored,
                                  checks.star_fact_violations(fact_stored, dims)))
-    checked = reduce(DataFrame.unionByName, gold_rows).collect()
+    checked = _collected(gold_rows)
+    rows += checked
     if any(r["violations"] for r in checked):
-        return _finish(spark, root, parts + silver_rows + gold_rows, run_id, "gold")
-    gold_tables = {n: sinks.publish_version(spark, root, "gold", n, p)
-                   for n, p in {**dim_paths, **fact_path}.items()}
+        return _finish(spark, root, rows, run_id, "gold")
+    gold_tables = sinks.publish_layer(spark, root, "gold", {**dim_paths, **fact_path})
     fact_pub = gold_tables["fact_hr_snapshot"]
     sinks.replace_table(audits.audit_layer_counts(published["hr_snapshot"], fact_pub), root, "audit",
                         "layer_counts", run_id)
     sinks.replace_table(audits.audit_missing_keys(fact_pub), root, "audit", "missing_keys", run_id)
     sinks.replace_table(audits.audit_manager_gaps(bronze, fact_pub, gold_tables["dim_emp"]), root, "audit",
                         "manager_gaps", run_id)
-    return _finish(spark, root, parts + silver_rows + gold_rows, run_id, None)
+    return _finish(spark, root, rows, run_id, None)
 
 
 # --- Reference SQL (DuckDB) ----------------------------------------------------

@@ -82,24 +82,36 @@ def staging_emp(bronze: DataFrame) -> DataFrame:
     return distinct_employees(employee_rows(bronze, with_status=False))
 
 
+def _values(rows: DataFrame, key: str, texts: list[str], number: str | None = None) -> DataFrame:
+    """The distinct ``texts`` of every key that is not NULL, with the largest ``number`` of each.
+
+    A maximum over text sorts its input. Counting equal rows first is a hash
+    aggregate, which leaves only few rows to sort; the count is read by a filter, as
+    Spark would otherwise leave this step out.
+    """
+    largest = [F.max(number).alias(number)] if number else []
+    grouped = rows.filter(F.col(key).isNotNull()).groupBy(key, *texts).agg(F.count(F.lit(1)).alias("__n"), *largest)
+    return grouped.filter("__n > 0").drop("__n")
+
+
 def silver_position(bronze: DataFrame) -> DataFrame:
     """Title and department per position id (view model)."""
     rows = bronze.select(int_key("PositionID").alias("position_id"), norm("Position").alias("position"),
                          int_key("DeptID").alias("dept_id"))
-    return (rows.filter(F.col("position_id").isNotNull()).groupBy("position_id")
+    return (_values(rows, "position_id", ["position"], "dept_id").groupBy("position_id")
             .agg(max_folded("position").alias("position"), F.max("dept_id").alias("dept_id")))
 
 
 def staging_position(bronze: DataFrame) -> DataFrame:
     """Title per position id (surrogate-key model, no department)."""
     rows = bronze.select(int_key("PositionID").alias("position_id"), norm("Position").alias("position"))
-    return (rows.filter(F.col("position_id").isNotNull()).groupBy("position_id")
+    return (_values(rows, "position_id", ["position"]).groupBy("position_id")
             .agg(max_folded("position").alias("position")))
 
 
 def _name_lookup(bronze: DataFrame, key: F.Column, key_name: str, value: str, value_name: str) -> DataFrame:
     rows = bronze.select(key.alias(key_name), norm(value).alias(value_name))
-    return (rows.filter(F.col(key_name).isNotNull()).groupBy(key_name)
+    return (_values(rows, key_name, [value_name]).groupBy(key_name)
             .agg(max_folded(value_name).alias(value_name)))
 
 
@@ -136,7 +148,7 @@ def _status_lookup(bronze: DataFrame, fixed_labels: bool) -> DataFrame:
         F.trim("TermReason").alias("termreason"),
         strict_int("Termd", "Termd").alias("termd"),
     )
-    agg = (rows.filter(F.col("empstatus_id").isNotNull()).groupBy("empstatus_id")
+    agg = (_values(rows, "empstatus_id", ["label", "termreason"], "termd").groupBy("empstatus_id")
            .agg(max_folded("label").alias("label"), max_folded("termreason").alias("termreason"),
                 F.max("termd").alias("termd")))
     label = decode_status(F.col("empstatus_id"), F.col("label")) if fixed_labels else F.col("label")

@@ -26,6 +26,9 @@ DIMENSIONS: dict[str, tuple[str, str, str]] = {
     "dim_emp_status": ("emp_status", "empstatus_id", "sk_emp_status"),
 }
 
+#: Dimensions whose size does not follow the number of employees.
+SMALL_DIMENSIONS = ["dim_position", "dim_department", "dim_recruitment", "dim_performance", "dim_emp_status"]
+
 FACT_KEYS = ["sk_emp", "sk_position", "sk_manager", "sk_department", "sk_performance", "sk_emp_status",
              "sk_recruitment"]
 FACT_COLUMNS = ["sk_hr_snapshot"] + FACT_KEYS + SNAPSHOT_VALUES
@@ -56,8 +59,8 @@ def star_dimensions(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: star_dimension(silver[table], sk) for name, (table, _, sk) in DIMENSIONS.items()}
 
 
-def star_fact_snapshot(snapshot: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Snapshot rows with surrogate keys for their seven business keys, numbered 1..N.
+def keyed_snapshot(snapshot: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Snapshot rows with surrogate keys in place of their seven business keys.
 
     A key matching several dimension rows repeats the snapshot row once per match.
     """
@@ -66,4 +69,9 @@ def star_fact_snapshot(snapshot: DataFrame, dims: dict[str, DataFrame]) -> DataF
         renamed = f"_bk_{business_key}"
         fact = fact.withColumnRenamed(business_key, renamed)
         fact = left_lookup(fact, renamed, dims[dim_name], business_key, {sk: sk})
-    return consecutive_ids(fact.select(*FACT_KEYS, *SNAPSHOT_VALUES), "sk_hr_snapshot")
+    return fact.select(*FACT_KEYS, *SNAPSHOT_VALUES)
+
+
+def star_fact_snapshot(snapshot: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The fact: ``keyed_snapshot`` with its rows numbered 1..N."""
+    return consecutive_ids(keyed_snapshot(snapshot, dims), "sk_hr_snapshot")

@@ -16,6 +16,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peoplelake.session import checkpoint_dir
+
+#: Folder under the warehouse with one record for each table version published.
+PUBLISHED = "published_versions"
+PUBLISHED_SCHEMA = "layer string, name string, path string, published_at bigint"
+
 
 def new_run_id() -> str:
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
@@ -37,8 +43,48 @@ def write_version(df: DataFrame, root: str, layer: str, name: str, run_id: str |
     return path
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a new shared working folder and read back, so that Spark knows its size."""
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def publish_layer(spark: SparkSession, root: str, layer: str, paths: dict[str, str]) -> dict[str, DataFrame]:
+    """Publish written versions of a layer's tables (name -> folder) together.
+
+    A record naming all of them is added to the layer's list of published versions in one small
+    file, from which ``open_layers`` finds the tables in a later session. Without the record,
+    a version was never published.
+    """
+    now = time.time_ns()
+    record = spark.createDataFrame([(layer, name, path, now) for name, path in paths.items()], PUBLISHED_SCHEMA)
+    record.coalesce(1).write.mode("append").json(f"{root}/{PUBLISHED}")
+    return {name: _register(spark, root, layer, name, path) for name, path in paths.items()}
+
+
+def published_versions(spark: SparkSession, root: str) -> dict[tuple[str, str], str]:
+    """The folder of the version published last, by layer and table."""
+    records = spark.read.schema(PUBLISHED_SCHEMA).json(f"{root}/{PUBLISHED}")
+    last = records.groupBy("layer", "name").agg(F.max_by("path", "published_at").alias("path")).collect()
+    return {(r["layer"], r["name"]): r["path"] for r in last}
+
+
+def open_layers(spark: SparkSession, root: str) -> list[str]:
+    """Register every published table under ``root`` by name in this session's catalog."""
+    versions = published_versions(spark, root)
+    for (layer, name), path in versions.items():
+        _register(spark, root, layer, name, path)
+    return sorted(f"{layer}.{name}" for layer, name in versions)
+
+
 def publish_version(spark: SparkSession, root: str, layer: str, name: str, path: str) -> DataFrame:
-    """Point the catalog table ``layer.name`` at a written version and return it."""
+    """Publish one written version as ``layer.name`` and return the table."""
+    return publish_layer(spark, root, layer, {name: path})[name]
+
+
+def _register(spark: SparkSession, root: str, layer: str, name: str, path: str) -> DataFrame:
+    """Point the catalog table at a folder: in place if its columns stay, so that readers always find it."""
     ensure_layer(spark, root, layer)
     table = f"`{layer}`.`{name}`"
     if spark.catalog.tableExists(f"{layer}.{name}"):
@@ -46,6 +92,10 @@ def publish_version(spark: SparkSession, root: str, layer: str, name: str, path:
         if kind != "EXTERNAL":
             # Dropping a managed table would delete its data; only catalog pointers are replaced.
             raise RuntimeError(f"{layer}.{name} is a {kind.lower()} table, not a published version")
+        if spark.table(table).dtypes == spark.read.parquet(path).dtypes:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
+            return spark.table(table)
         spark.sql(f"DROP TABLE {table}")
     spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
     return spark.table(table)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,3 +123,43 @@ def test_load_csv_extract_writes_bronze_and_quarantine(spark, scratch):
     loaded = jobs.load_csv_extract(spark, folder)
     assert sorted(r["EmpID"] for r in loaded.collect()) == ["1", "2"]
     assert spark.table("bronze.hr_data_quarantine").count() == 1
+
+
+_LATER_SESSION = """
+import sys
+from peoplelake.plans import refresh
+from peoplelake.session import build_session
+from peoplelake.sources import sinks
+spark = build_session("local[2]", shuffle_partitions=2)
+sinks.open_layers(spark, sys.argv[1])
+refresh.open_views(spark, sys.argv[1])
+print("ROWS", spark.table("silver.emp").count(), spark.table("v_fact_hr_snapshot").count())
+"""
+
+
+def test_a_later_session_finds_the_last_valid_refresh(spark, scratch):
+    assert refresh.refresh_view_model(extract(spark, _valid_rows()), scratch).ok
+    broken = _valid_rows() + [dict(EmpID="1", Employee_Name="Other, Person", EmpStatusID="2", Salary="-5", Termd="0")]
+    assert not refresh.refresh_view_model(extract(spark, broken), scratch).ok
+    env = {k: v for k, v in os.environ.items() if not k.startswith(("PYSPARK_GATEWAY", "SPARK_"))}
+    later = subprocess.run([sys.executable, "-c", _LATER_SESSION, scratch], capture_output=True, text=True, env=env, timeout=300)
+    assert "ROWS 8 8" in later.stdout, later.stderr[-2000:]
+
+
+def test_star_refresh_stops_at_gold_when_an_employee_id_repeats(spark, scratch):
+    repeated = _valid_rows() + [_valid_rows()[0] | dict(Employee_Name="Other, Person")]
+    result = refresh.refresh_star_model(extract(spark, repeated), scratch)
+    assert result.failed_layer == "gold"
+    broken = {r["table_name"]: r["violations"] for r in result.report.collect() if r["violations"]}
+    assert broken == {"dim_emp": 2}
+    assert ("gold", "dim_emp") not in sinks.published_versions(spark, scratch)
+
+
+def test_a_dangling_key_is_a_violation(spark):
+    from peoplelake.plans import checks, silver, star
+    layer = silver.star_silver_layer(extract(spark, _valid_rows()))
+    dims = star.star_dimensions(layer)
+    fact = star.star_fact_snapshot(layer["hr_snapshot"], dims).withColumn(
+        "sk_position", F.when(F.col("sk_hr_snapshot") == 1, 99).otherwise(F.col("sk_position")))
+    found = checks.check_foreign_keys(fact, dims).collect()
+    assert len(found) == 1 and "sk_position" in str(found[0])
