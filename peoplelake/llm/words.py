@@ -9,6 +9,7 @@ chance of about n * n / 2**65.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 from collections.abc import Iterator
 
@@ -62,7 +63,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of a batch with at most ``most`` bytes of text each, or one text."""
+    """Consecutive parts of a batch with at most ``most`` bytes of text each, or one text.
+
+    After the last one, unused memory goes back to the system, as Python workers live on between tasks.
+    """
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), dtype=np.int64)
     ends, at = np.cumsum(sizes), 0
     while at < len(sizes):
@@ -70,6 +74,9 @@ def text_slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) ->
         to = max(at + 1, int(np.searchsorted(ends, done + most, "right")))
         yield batch.slice(at, to - at)
         at = to
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # numpy's share, where the C library can
+        trim(0)
 
 
 def word_hashes(data: np.ndarray, bounds: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
