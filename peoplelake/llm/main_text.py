@@ -15,19 +15,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^>]*\Z""", re.S)
-_NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_WORD = re.compile(r"[a-z]+")
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 # Elements whose content is not shown as text, or is not read as markup.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "object"}
 ARTICLE = {"article", "main"}
 # Elements and names of elements that hold no part of the article.
 ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "select", "button", "head"}
-ASIDE_NAMES = {
-    "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
+#: Those of them that some pages put around all their text, or leave open before it.
+WRAPPERS = {"form", "head"}
+COMMENTS = {"comment", "comments", "comment-list", "comments-area", "comments-section"}
+#: Whole class names, ids and roles: 'has-sidebar' says something about an element that is no sidebar.
+ASIDE_NAMES = COMMENTS | {
+    "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "complementary",
     "contentinfo", "cookie", "cookies", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
     "related", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe",
+    "ad-banner", "ad-container", "ad-slot", "cookie-banner", "cookie-notice", "main-menu", "main-nav", "main-navigation", "nav-menu",
+    "page-footer", "related-articles", "related-posts", "share-buttons", "side-bar", "sidebar-left", "sidebar-right", "site-footer",
+    "site-nav", "site-navigation", "social-links", "social-share",
 }
+#: From this many characters on, a line is running text rather than an entry of a menu.
+PROSE = 80
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption",
     "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head", "header", "hr", "html", "li", "main", "menu", "nav", "ol", "p",
@@ -42,20 +50,20 @@ def page_lines(html: str) -> tuple[list[str], bool]:
 
     One line is the text of one block element, with references decoded and white space joined.
     """
-    inside, outside, text = [], [], []
-    stack: list[tuple[str, bool, bool]] = []  # open elements: name, in an article, aside
-    at, article, aside = 0, False, False
+    lines: list[tuple[str, int]] = []  # with the element around them
+    text: list[str] = []
+    elements: list[tuple[str, int, set[str]]] = [("", 0, set())]  # name, parent, class names; the first is the page
+    stack, at = [0], 0
 
     def end_line() -> None:
         if text:
             line = " ".join(unescape("".join(text)).split())
             text.clear()
             if line:
-                (inside if article else outside).append(line)
+                lines.append((line, stack[-1]))
 
     while m := _MARKUP.search(html, at):
-        if not aside:
-            text.append(html[at:m.start()])
+        text.append(html[at:m.start()])
         at, name = m.end(), (m[2] or "").lower()
         if name in RAW and not m[1] and not m[3].endswith("/"):
             close = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at)
@@ -67,17 +75,56 @@ def page_lines(html: str) -> tuple[list[str], bool]:
             if name in LOOSE:
                 continue
             if not m[1]:
-                stack.append((name, article, aside))
-                names = {w for x in _NAMES.findall(m[3]) for w in _WORD.findall(x.lower())} if m[3] else set()
-                article = article or name in ARTICLE and not aside
-                aside = aside or name in ASIDE or bool(names & ASIDE_NAMES) or name == "header" and not article
-            elif any(x[0] == name for x in stack):
-                while stack[-1][0] != name:
-                    stack.pop()
-                _, article, aside = stack.pop()
-    if not aside:
-        text.append(html[at:])
+                elements.append((name, stack[-1], {w for x in _NAMES.findall(m[3]) for w in x.strip("\"'").lower().split()} if m[3] else set()))
+                stack.append(len(elements) - 1)
+            elif any(elements[k][0] == name for k in stack):
+                while elements[stack.pop()][0] != name:
+                    pass
+    text.append(html[at:])
     end_line()
+    return _article(lines, elements)
+
+
+def _article(lines: list[tuple[str, int]], elements: list[tuple[str, int, set[str]]]) -> tuple[list[str], bool]:
+    """The lines of the article elements, or else all, less those in asides.
+
+    An element with most of the page's running text is no aside, whatever its name, unless it holds comments; nor is a
+    wrapper around an article or most of the text. If all article elements seem to lie in asides and the
+    largest has more text than is left, it is the article, and what encloses it is no aside either.
+    """
+    size, prose, holds = [0] * len(elements), [0] * len(elements), [name in ARTICLE for name, _, _ in elements]
+    for line, k in lines:
+        size[k] += len(line)
+        prose[k] += len(line) if len(line) >= PROSE else 0
+    for k in range(len(elements) - 1, 0, -1):
+        up = elements[k][1]
+        size[up] += size[k]
+        prose[up] += prose[k]
+        holds[up] = holds[up] or holds[k]
+    comments = [False] * len(elements)
+    free = set()
+    for k, (name, up, names) in enumerate(elements):
+        comments[k] = comments[up] or bool(names & COMMENTS)
+        if 2 * prose[k] > prose[0] and not comments[k] or name in WRAPPERS and (holds[k] or 2 * size[k] > size[0]):
+            free.add(k)
+
+    def sorted_out() -> tuple[list[str], list[str]]:
+        article, aside = [False] * len(elements), [False] * len(elements)
+        for k, (name, up, names) in enumerate(elements):
+            article[k] = article[up] or name in ARTICLE and not aside[up]
+            aside[k] = aside[up] or k not in free and (name in ASIDE or bool(names & ASIDE_NAMES) or name == "header" and not article[k])
+        shown = [(line, article[k]) for line, k in lines if not aside[k]]
+        return [line for line, within in shown if within], [line for line, within in shown if not within]
+
+    inside, outside = sorted_out()
+    if not inside and holds[0]:
+        k = max((k for k, e in enumerate(elements) if e[0] in ARTICLE), key=lambda k: (not comments[k], size[k]))
+        left = sum(map(len, outside))
+        if size[k] > left and not (comments[k] and left):
+            while k:
+                free.add(k)
+                k = elements[k][1]
+            inside, outside = sorted_out()
     return (inside, True) if inside else (outside, False)
 
 
