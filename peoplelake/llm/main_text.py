@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from html import unescape
@@ -131,24 +130,29 @@ def _article(lines: list[tuple[str, int]], elements: list[tuple[str, int, set[st
 def without_shared(lines: list[str], other: list[str]) -> list[str]:
     """``lines`` less those that lie on a longest common subsequence with ``other``.
 
-    The n-th copy of a repeated line can match only the n-th one there, which keeps the search near linear.
+    Every line is compared with all of ``other`` at once: bit j of a row is 0 where the subsequence
+    grows with the j-th line there. Walking back through the rows gives the lines on it.
     """
-    places, seen = defaultdict(list), defaultdict(int)
+    places = defaultdict(int)
+    both = set(lines) & set(other)
+    other = [line for line in other if line in both]
     for j, line in enumerate(other):
-        places[line].append(j)
-    ends, tails, before, match = [], [], {}, {}
-    for i, line in enumerate(lines):
-        k = seen[line]
-        seen[line] += 1
-        if k < len(places.get(line, ())):
-            j = match[i] = places[line][k]
-            at = bisect_left(ends, j)
-            ends[at:at + 1], tails[at:at + 1] = [j], [i]
-            before[i] = tails[at - 1] if at else None
-    i, shared = tails[-1] if tails else None, set()
-    while i is not None:
-        shared.add(i)
-        i = before[i]
+        places[line] |= 1 << j
+    every = (1 << len(other)) - 1
+    tried = [i for i, line in enumerate(lines) if line in both]
+    rows = [every]
+    for i in tried:
+        hits = rows[-1] & places[lines[i]]
+        rows.append((rows[-1] + hits | rows[-1] - hits) & every)
+    shared, k, j = set(), len(tried), len(other) - 1
+    while k and j >= 0:
+        if rows[k] >> j & 1:
+            j -= 1
+        elif rows[k - 1] >> j & 1:
+            shared.add(tried[k - 1])
+            k, j = k - 1, j - 1
+        else:
+            k -= 1
     return [line for i, line in enumerate(lines) if i not in shared]
 
 
