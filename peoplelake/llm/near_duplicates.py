@@ -194,6 +194,26 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that ``near_duplicate_groups`` does not keep; all columns stay."""
-    gone = near_duplicate_groups(docs).where("not kept and doc_id is not null").select("doc_id").checkpoint()
-    return docs.join(F.broadcast(gone) if gone.count() <= BROADCAST_IDS else gone, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of near-duplicates; all columns stay.
+
+    Rows without a doc_id, or with one that other rows have too, are told apart by their text: equal texts
+    count once, and different texts under one doc_id are judged each for itself. Rows without words all stay.
+    """
+    ensure_checkpointing(docs.sparkSession)
+    few = lambda ids: F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    unclear = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id", F.lit(True).alias("_repeated")).checkpoint()
+    if unclear.isEmpty():
+        return docs.join(few(_dropped(docs)), "doc_id", "left_anti").select(*docs.columns)
+    by_text = F.col("doc_id").isNull() | F.coalesce("_repeated", F.lit(False))
+    print_of = F.when(F.col("text").rlike(r"[^\x09-\x0D\x20]"), F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(2**62))
+    rows = docs.join(few(unclear.where("doc_id is not null")), "doc_id", "left").withColumn("_by_text", by_text)
+    rows = rows.withColumn("_id", F.when(F.col("_by_text"), print_of).otherwise(F.col("doc_id")))
+    gone = _dropped(rows.select(F.col("_id").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_id")
+    left = rows.join(few(gone), "_id", "left_anti")
+    copied = F.col("_by_text") & F.col("_id").isNotNull()
+    return left.where(~copied).unionByName(left.where(copied).dropDuplicates(["_id"])).select(*docs.columns)
+
+
+def _dropped(docs: DataFrame) -> DataFrame:
+    """The doc_ids that ``near_duplicate_groups`` does not keep."""
+    return near_duplicate_groups(docs).where("not kept and doc_id is not null").select("doc_id").checkpoint()
