@@ -22,10 +22,10 @@ def split_by_size(records: DataFrame, key: str, tie: str, size: str, shards: int
 
     About ``shards * ranges * samples`` keys are sampled, each record with a chance in
     proportion to its size; their quantiles split the keys into ranges. Every range is
-    measured, one of more than twice the wanted size is subdivided by a hash of ``tie``, and the
-    parts go to the lightest shard, largest first. So records of equal key, a 64-bit integer,
-    stay together unless they alone overfill a range. Both tables on the driver have a size
-    set by the parameters. An empty table gives an empty result.
+    measured, one of more than twice the wanted size is subdivided by a hash of the key, or of ``tie``
+    for a key that alone has more than that, and the parts go to the lightest shard, largest first. So
+    records of equal key, a 64-bit integer, stay together unless they alone overfill a range. All tables
+    on the driver have a size set by the parameters. An empty table gives an empty result.
     """
     ensure_checkpointing(records.sparkSession)
     rows = records.checkpoint()
@@ -46,12 +46,16 @@ def split_by_size(records: DataFrame, key: str, tie: str, size: str, shards: int
     cuts = np.ones(len(splitters) + 1, np.int64)
     cuts[list(pieces)] = list(pieces.values())
     first = np.append(0, np.cumsum(cuts))
+    large = ranged.where(F.col("_range").isin(list(pieces))).groupBy(key).agg(F.sum(size).alias("_sum")).where(F.col("_sum") > 2 * wanted)
+    heavy = np.array([r[0] for r in large.select(key).collect()] if pieces else [], np.int64)
 
     @F.pandas_udf("long")
-    def part_of(found: pd.Series, spread: pd.Series) -> pd.Series:
-        return pd.Series(first[found] + spread.to_numpy() % cuts[found])
+    def part_of(found: pd.Series, keys: pd.Series, by_key: pd.Series, by_tie: pd.Series) -> pd.Series:
+        spread = np.where(np.isin(keys.to_numpy(), heavy), by_tie.to_numpy(), by_key.to_numpy())
+        return pd.Series(first[found] + spread % cuts[found])
 
-    parts = ranged.withColumn("_part", part_of("_range", F.pmod(F.xxhash64(F.lit("part"), tie), F.lit(2**40))))
+    spread = [F.pmod(F.xxhash64(F.lit("part"), c), F.lit(2**40)) for c in (key, tie)]
+    parts = ranged.withColumn("_part", part_of("_range", key, *spread))
     shard_of = np.zeros(first[-1], np.int32)
     load = [(0, s) for s in range(shards)]
     for part, n in sorted(parts.groupBy("_part").agg(F.sum(size)).collect(), key=lambda r: (-r[1], r[0])):
