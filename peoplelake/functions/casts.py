@@ -59,12 +59,12 @@ def int_measure(c: Column | str) -> Column:
 
 
 def strict_int(c: Column | str, what: str) -> Column:
-    """Integer from text that must be valid: NULL stays NULL, anything else
+    """Integer from text that must be valid: NULL and blank text give NULL, anything else
     that is not an integer fails the query with a message naming ``what``."""
     c = _col(c)
     t = F.trim(c)
     return (
-        F.when(c.isNull(), F.lit(None).cast("int"))
+        F.when(c.isNull() | (t == ""), F.lit(None).cast("int"))
         .when(t.rlike(INT_PATTERN) & t.try_cast("int").isNotNull(), t.try_cast("int"))
         .otherwise(F.raise_error(F.concat(F.lit(f"{what} is not an integer: "), c)).cast("int"))
     )

@@ -97,4 +97,4 @@ def max_folded(x: str) -> str:
 
 
 def strict_int(x: str) -> str:
-    return f"CAST(trim({x}) AS INTEGER)"
+    return f"CAST(nullif(trim({x}), '') AS INTEGER)"

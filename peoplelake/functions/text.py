@@ -6,6 +6,8 @@ which is exactly what the extract needs: tabs and other characters are data.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,22 +38,22 @@ def fill_category(c: Column | str, default: str = "UNKNOWN") -> Column:
     return F.when(blank(c), F.lit(default)).otherwise(norm(c))
 
 
-def person_name(c: Column | str) -> Column:
+def person_name(c: Column | str, case: Callable[[Column], Column] = F.upper) -> Column:
     """Turn ``Last, First`` into ``FIRST LAST``.
 
     Split at the first comma. The part after it is cut to the length of the
     whole value without trailing spaces, and each part loses its leading
     spaces only, so inner and trailing spaces survive: ``'Doe, Jane  '``
     becomes ``'JANE   DOE'``. A value without a comma is trimmed and
-    upper-cased.
+    upper-cased. ``case`` may replace the upper-casing.
     """
     c = _col(c)
     comma = F.instr(c, ",")
     width = F.length(F.rtrim(c))
     after = c.substr(comma + 1, width)
     before = c.substr(F.lit(1), comma - 1)
-    swapped = F.upper(F.concat(F.ltrim(after), F.lit(" "), F.ltrim(before)))
-    return F.when(c.isNull(), F.lit(None).cast("string")).when(comma > 0, swapped).otherwise(norm(c))
+    swapped = case(F.concat(F.ltrim(after), F.lit(" "), F.ltrim(before)))
+    return F.when(c.isNull(), F.lit(None).cast("string")).when(comma > 0, swapped).otherwise(case(F.trim(c)))
 
 
 def descending_text_key(c: Column | str) -> Column:

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peoplelake.plans import analytics, audits, changes, checks, clean, gold_views, hierarchy, people, profile, silver, star
+from peoplelake.plans import analytics, audits, changes, checks, clean, current, gold_views, hierarchy, people, periods, profile, reconcile, silver, star, workforce
 from peoplelake.session import warehouse_root
 from peoplelake.sources import csv, sinks
-from peoplelake.sources.tables import read_changes, read_csv_lines, read_extract, read_prior_dim_emp, table_path
+from peoplelake.sources.parts import PartStore
+from peoplelake.sources.tables import read_all_changes, read_changes, read_csv_lines, read_extract, read_prior_dim_emp, table_path
 
 # Spot-check parameters of the lookup audits.
 LOOKUP_EMPLOYEE_IDS = [10001, 10002, 10003, 10004, 10005, 10006, 10007, 10008]
@@ -384,6 +385,46 @@ def salary_quantiles_by_department(spark: SparkSession, tables_dir: str) -> Data
     return analytics.salary_quantiles_by_department(silver.staging_snapshot(read_extract(spark, tables_dir)))
 
 
+def headcount_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active employees, managers and pay by department, position and state, with all subtotals."""
+    return workforce.headcount_totals(read_extract(spark, tables_dir))
+
+
+def retention_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of hires of each position who are still employed after any length of service."""
+    return workforce.retention_curves(read_extract(spark, tables_dir))
+
+
+def pay_equity_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each active employee's salary against what position, state and service predict."""
+    return workforce.pay_equity_review(read_extract(spark, tables_dir))
+
+
+def anonymised_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Survey and pay data that no one can be picked out of, stored as gold.anonymised_extract."""
+    released = workforce.anonymised_extract(read_extract(spark, tables_dir))
+    return sinks.replace_table(released, warehouse_root(spark), "gold", "anonymised_extract")
+
+
+def month_end_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring gold.month_end_snapshot up to date, replacing only months that changed, and return it."""
+    root = warehouse_root(spark)
+    store = PartStore(spark, f"{sinks.layer_location(root, 'gold')}/month_end")
+    snapshots = periods.month_end_snapshots(read_extract(spark, tables_dir), read_changes(spark, tables_dir))
+    schema = periods.store_months(store, snapshots)
+    return store.register(periods.SNAPSHOT, schema, root, "gold", periods.SNAPSHOT).select(*snapshots.columns)
+
+
+def reporting_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who reported to whom and when, with the manager's position and status at the time."""
+    return periods.reporting_periods(read_extract(spark, tables_dir), read_all_changes(spark, tables_dir))
+
+
+def payroll_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed each department's payroll in each month."""
+    return periods.payroll_bridge(read_extract(spark, tables_dir), read_all_changes(spark, tables_dir))
+
+
 def terminations_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.terminations_by_month(read_changes(spark, tables_dir))
 
@@ -408,8 +449,12 @@ def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_delta_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    current = changes.current_records(read_extract(spark, tables_dir), read_changes(spark, tables_dir))
-    return sinks.replace_table(current, warehouse_root(spark), "silver", "current_employee")
+    """Bring the stored table of current records, silver.current_employee, up to date and return it."""
+    root = warehouse_root(spark)
+    store = PartStore(spark, f"{sinks.layer_location(root, 'silver')}/current_employee")
+    records = current.refresh_records(store, read_extract(spark, tables_dir), read_changes(spark, tables_dir))
+    store.register(current.RECORDS, current.RECORD_SCHEMA, root, "silver", "current_employee")
+    return records
 
 
 def employee_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -439,6 +484,12 @@ def _store_csv(records: DataFrame, rejected: DataFrame) -> DataFrame:
     return loaded
 
 
+def reconcile_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees whose record in the delivered CSV extract is not what the last extract and the changes lead to."""
+    delivered, _ = csv.parse_csv_lines(read_csv_lines(spark, tables_dir))
+    return reconcile.reconcile_extract(delivered, read_extract(spark, tables_dir), read_changes(spark, tables_dir))
+
+
 def assign_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return people.assign_surrogate_keys(read_extract(spark, tables_dir))
 
@@ -453,6 +504,18 @@ def refresh_view_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.refresh_view_model(read_extract(spark, tables_dir), warehouse_root(spark)).report
 
 
+def daily_csv_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the CSV files, set bad records aside, rebuild the surrogate-key model and return the row counts of all tables.
+
+    A layer that fails its rules ends the run with an error; layers before it are replaced.
+    """
+    from peoplelake.plans import refresh
+    result = refresh.refresh_from_csv(*csv.parse_csv_lines(read_csv_lines(spark, tables_dir)), warehouse_root(spark))
+    if not result.ok:
+        raise RuntimeError(f"the {result.failed_layer} layer breaks its rules; see audit.refresh_report")
+    return result.report.drop("violations")
+
+
 def refresh_star_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the surrogate-key-model refresh over the extract and return its report."""
     from peoplelake.plans import refresh
@@ -467,12 +530,24 @@ def stream_delta_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delta_ingest.ingest_changes(spark, table_path(tables_dir, "hr_delta"))
 
 
+def stream_wide_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide snapshot view over the full extract, kept current by the change extracts as a stream."""
+    from peoplelake.streaming import wide_view
+    return wide_view.follow_changes(read_extract(spark, tables_dir), table_path(tables_dir, "hr_delta"))
+
+
 def stream_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the fifteen-check profile current over the change extracts."""
     from peoplelake.streaming import profile_stream
     return profile_stream.profile_changes(spark, table_path(tables_dir, "hr_delta"))
 
 
+def similar_person_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee ids that may be one person whose name was typed differently."""
+    every = read_extract(spark, tables_dir).unionByName(read_all_changes(spark, tables_dir).drop("extract_date", "received_at"))
+    return people.similar_person_candidates(every)
+
+
 def attrition_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on non-held-out employees and score every employee's risk of leaving."""
     from peoplelake.plans import attrition

@@ -11,6 +11,8 @@ and repeated deliveries give the same results as timely single ones.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from peoplelake.plans.silver import staging_emp
 from peoplelake.schema import RAW_COLUMNS
 
 CURRENT_COLUMNS = ["emp_id", "extract_date"] + RAW_COLUMNS
+#: An employee's record is the one whose values here, compared in turn, are largest.
+PRECEDENCE = ["source", "extract_date", "received_at", *RAW_COLUMNS]
 
 
 def current_records(base: DataFrame, changes: DataFrame) -> DataFrame:
@@ -32,14 +36,28 @@ def current_records(base: DataFrame, changes: DataFrame) -> DataFrame:
     deliveries, repeated base rows) go to the largest raw values in column
     order, so the result does not depend on delivery order or duplicates.
     """
-    from_base = base.select(int_key("EmpID").alias("emp_id"), F.lit(0).alias("source"),
-                            F.lit(None).cast("date").alias("extract_date"),
-                            F.lit(None).cast("timestamp").alias("received_at"), *RAW_COLUMNS)
-    from_changes = changes.select(int_key("EmpID").alias("emp_id"), F.lit(1).alias("source"),
-                                  "extract_date", "received_at", *RAW_COLUMNS)
-    rows = from_base.unionByName(from_changes).filter(F.col("emp_id").isNotNull())
-    best = largest_per_key(rows, ["emp_id"], ["source", "extract_date", "received_at", *RAW_COLUMNS])
-    return best.select(*CURRENT_COLUMNS)
+    return largest_per_key(candidates(base, changes), ["emp_id"], PRECEDENCE).select(*CURRENT_COLUMNS)
+
+
+def candidates(base: DataFrame | None, changes: DataFrame | None) -> DataFrame:
+    """Every record with an employee id, with the columns by which one record takes precedence over another.
+
+    ``source`` is 0 for records of the full extract, which have no date, and 1 for changes.
+    """
+    rows = []
+    if base is not None:
+        rows.append(base.select(int_key("EmpID").alias("emp_id"), F.lit(0).alias("source"),
+                                F.lit(None).cast("date").alias("extract_date"),
+                                F.lit(None).cast("timestamp").alias("received_at"), *RAW_COLUMNS))
+    if changes is not None:
+        rows.append(changes.select(int_key("EmpID").alias("emp_id"), F.lit(1).alias("source"),
+                                   "extract_date", "received_at", *RAW_COLUMNS))
+    return reduce(DataFrame.unionByName, rows).filter(F.col("emp_id").isNotNull())
+
+
+def latest_records(extract: DataFrame) -> DataFrame:
+    """One raw record per employee of a full extract, with its ``emp_id``."""
+    return largest_per_key(candidates(extract, None), ["emp_id"], PRECEDENCE).select("emp_id", *RAW_COLUMNS)
 
 
 TRACKED = ["emp_name", "empstatus_id", "dept_id", "position_id", "manager_id", "salary"]

@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from peoplelake.plans import audits, checks, clean, gold_views, profile, silver, star
+from peoplelake.plans import audits, checks, clean, gold_views, profile, quarantine, silver, star
 from peoplelake.schema import BRONZE_SCHEMA
 from peoplelake.sources import sinks
 
@@ -131,14 +131,38 @@ def refresh_star_model(raw: DataFrame, root: str) -> RefreshResult:
     surrogate keys in gold) is not published and ends the run, while earlier
     layers stay replaced. The report lists the tables built up to that point.
     """
-    spark = raw.sparkSession
     run_id = sinks.new_run_id()
     bronze = _load_bronze(raw, root, run_id)
-    paths, staged = _stage(spark, silver.star_silver_layer(bronze), root, "silver", run_id)
+    return _build_star(bronze, bronze, root, run_id)
+
+
+def refresh_from_csv(records: DataFrame, malformed: DataFrame, root: str) -> RefreshResult:
+    """Rebuild the surrogate-key model from loaded CSV records, setting bad ones aside instead of stopping at them.
+
+    All ``records`` become the bronze table. Those that are unfit for the layers above are stored with their reason in
+    bronze.quarantined_records, with the ``malformed`` lines of the files, and the model is built from the others. The report has one
+    more row for each reason, in layer ``quarantine``.
+    """
+    spark, run_id = records.sparkSession, sinks.new_run_id()
+    bronze = _load_bronze(records, root, run_id)
+    accepted, rejected = quarantine.judge_records(bronze)
+    lines = malformed.select(F.lit(quarantine.FIELD_COUNT).alias(quarantine.REASON), *[c for c in malformed.columns if c != "fields"])
+    stored = sinks.replace_table(rejected.unionByName(lines, allowMissingColumns=True), root, "bronze", "quarantined_records", run_id)
+    accepted = spark.read.parquet(sinks.write_version(accepted, root, "bronze", "accepted_records", run_id))
+    found = {r[0]: r[1] for r in stored.groupBy(quarantine.REASON).count().collect()}
+    return _build_star(bronze, accepted, root, run_id, [Row("quarantine", reason, found.get(reason, 0), 0) for reason in quarantine.REASONS])
+
+
+def _build_star(bronze: DataFrame, accepted: DataFrame, root: str, run_id: str, more: list[Row] | None = None) -> RefreshResult:
+    """Build silver and gold from the ``accepted`` records of ``bronze``; ``more`` rows go to the report."""
+    spark = bronze.sparkSession
+    paths, staged = _stage(spark, silver.star_silver_layer(accepted), root, "silver", run_id)
     silver_violations = checks.star_silver_violations(staged)
     rows = _collected([_count_rows("bronze", "hr_data", bronze, None),
                        *[_count_rows("silver", n, staged[n], silver_violations[n]) for n in staged]])
-    if any(r["violations"] for r in rows):
+    failed = any(r["violations"] for r in rows)
+    rows += more or []
+    if failed:
         return _finish(spark, root, rows, run_id, "silver")
     published = sinks.publish_layer(spark, root, "silver", paths)
 

@@ -146,7 +146,7 @@ def _status_lookup(bronze: DataFrame, fixed_labels: bool) -> DataFrame:
         int_key("EmpStatusID").alias("empstatus_id"),
         norm("EmploymentStatus").alias("label"),
         F.trim("TermReason").alias("termreason"),
-        strict_int("Termd", "Termd").alias("termd"),
+        F.when(int_key("EmpStatusID").isNotNull(), strict_int("Termd", "Termd")).alias("termd"),
     )
     agg = (_values(rows, "empstatus_id", ["label", "termreason"], "termd").groupBy("empstatus_id")
            .agg(max_folded("label").alias("label"), max_folded("termreason").alias("termreason"),
@@ -160,7 +160,8 @@ def silver_emp_status(bronze: DataFrame) -> DataFrame:
     """Status label, termination reason and flag per status id (view model).
 
     Codes 1-5 take their fixed labels; other codes take the largest label of
-    their rows. A ``Termd`` that is not an integer fails the job.
+    their rows. Blank ``Termd`` text is no value; one that is not an integer fails the job,
+    unless its row has no status id.
     """
     return _status_lookup(bronze, fixed_labels=True)
 
@@ -205,16 +206,16 @@ SNAPSHOT_VALUES = ["salary", "absences", "dayslatelast30", "engagementsurvey", "
                    "specialprojectscount", "date_hiring", "date_termination", "LastPerformanceReview_Date"]
 
 
-def silver_snapshot(bronze: DataFrame) -> DataFrame:
-    """One typed row per bronze row, duplicates kept (view model)."""
+def silver_snapshot(bronze: DataFrame, *more: F.Column | str) -> DataFrame:
+    """One typed row per bronze row, duplicates kept (view model), with ``more`` columns behind."""
     m = _measures()
-    return bronze.select(*[m[c].alias(c) for c in SNAPSHOT_COLUMNS])
+    return bronze.select(*[m[c].alias(c) for c in SNAPSHOT_COLUMNS], *more)
 
 
-def staging_snapshot(bronze: DataFrame) -> DataFrame:
+def staging_snapshot(bronze: DataFrame, *more: F.Column | str) -> DataFrame:
     """As ``silver_snapshot`` plus the row's own status and department ids."""
     m = _measures()
-    return bronze.select(*[m[c].alias(c) for c in STAGING_SNAPSHOT_COLUMNS])
+    return bronze.select(*[m[c].alias(c) for c in STAGING_SNAPSHOT_COLUMNS], *more)
 
 
 def view_silver_layer(bronze: DataFrame) -> dict[str, DataFrame]:

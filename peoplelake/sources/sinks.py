@@ -92,15 +92,21 @@ def _register(spark: SparkSession, root: str, layer: str, name: str, path: str)
         if kind != "EXTERNAL":
             # Dropping a managed table would delete its data; only catalog pointers are replaced.
             raise RuntimeError(f"{layer}.{name} is a {kind.lower()} table, not a published version")
-        if spark.table(table).dtypes == spark.read.parquet(path).dtypes:
+        if spark.table(table).dtypes == spark.read.parquet(path).dtypes and not _is_partitioned(spark, table):
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
             spark.catalog.refreshTable(table)
             return spark.table(table)
         spark.sql(f"DROP TABLE {table}")
     spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    if _is_partitioned(spark, table):
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     return spark.table(table)
 
 
+def _is_partitioned(spark: SparkSession, table: str) -> bool:
+    return any(c.isPartition for c in spark.catalog.listColumns(table))
+
+
 def replace_table(df: DataFrame, root: str, layer: str, name: str, run_id: str | None = None) -> DataFrame:
     """Replace ``layer.name`` with the rows of ``df`` and return the table as stored."""
     spark = df.sparkSession

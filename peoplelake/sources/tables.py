@@ -31,6 +31,12 @@ def read_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(DELTA_SCHEMA).parquet(table_path(tables_dir, "hr_delta"))
 
 
+def read_all_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All change extracts: ``hr_delta`` and those of the following year, ``hr_moves``."""
+    later = spark.read.schema(DELTA_SCHEMA).parquet(table_path(tables_dir, "hr_moves"))
+    return read_changes(spark, tables_dir).unionByName(later)
+
+
 def read_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CSV files of the extract as (file_name, line_no, line) rows."""
     return spark.read.schema(CSV_LINES_SCHEMA).parquet(table_path(tables_dir, "csv_lines"))

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-INPUT_TABLES = ["hr_data", "hr_delta", "csv_lines", "dim_emp_prior"]
+INPUT_TABLES = ["hr_data", "hr_delta", "hr_moves", "csv_lines", "dim_emp_prior"]
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

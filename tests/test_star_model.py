@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from peoplelake import jobs
 from peoplelake.plans import silver as S
-from peoplelake.plans.star import DIMENSIONS
+from peoplelake.plans.star import DIMENSIONS, star_fact_snapshot
 from tests.compare import assert_same, normalised, duckdb_rows
 from tests.conftest import tables
 
@@ -31,8 +31,8 @@ def test_dimension_rows_and_keys(spark, dim, scale):
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_fact_rows_behind_the_keys(spark, scale):
     d = tables(scale)
-    layer, dims, fact = jobs._star(spark, d)
-    fact = fact.cache()
+    layer, dims = jobs._star_dims(spark, d)
+    fact = star_fact_snapshot(layer["hr_snapshot"], dims).cache()
     keys = sorted(r["sk_hr_snapshot"] for r in fact.select("sk_hr_snapshot").collect())
     assert keys == list(range(1, len(keys) + 1))
     resolved = fact
