@@ -14,6 +14,7 @@ from peoplelake.llm.mixing import mix_to_weights, word_count
 from peoplelake.llm.near_duplicates import near_duplicate_groups
 from peoplelake.llm.neighbours import nearest_vectors
 from peoplelake.llm.packing import pack_documents
+from peoplelake.llm.phrases import mine_phrases
 from peoplelake.llm.secret_scan import secret_report
 from peoplelake.llm.sharding import shard_documents
 from peoplelake.llm.toxicity import fold, toxicity_report
@@ -63,6 +64,11 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
 
 
+def corpus_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return mine_phrases(read_table(spark, tables_dir, "documents"))
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How toxic every document is, by a classifier trained on the labelled ones."""
     return toxicity_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
