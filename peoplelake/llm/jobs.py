@@ -15,6 +15,7 @@ from peoplelake.llm.near_duplicates import near_duplicate_groups
 from peoplelake.llm.neighbours import nearest_vectors
 from peoplelake.llm.packing import pack_documents
 from peoplelake.llm.phrases import mine_phrases
+from peoplelake.llm.ranking import rank_documents
 from peoplelake.llm.secret_scan import secret_report
 from peoplelake.llm.sharding import shard_documents
 from peoplelake.llm.toxicity import fold, toxicity_report
@@ -69,6 +70,11 @@ def corpus_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mine_phrases(read_table(spark, tables_dir, "documents"))
 
 
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How toxic every document is, by a classifier trained on the labelled ones."""
     return toxicity_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
