@@ -14,6 +14,7 @@ from peoplelake.llm.mixing import mix_to_weights, word_count
 from peoplelake.llm.near_duplicates import near_duplicate_groups
 from peoplelake.llm.neighbours import nearest_vectors
 from peoplelake.llm.packing import pack_documents
+from peoplelake.llm.personal_data import personal_data_report
 from peoplelake.llm.phrases import mine_phrases
 from peoplelake.llm.ranking import rank_documents
 from peoplelake.llm.secret_scan import secret_report
@@ -75,6 +76,11 @@ def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
 
 
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data found in every document."""
+    return personal_data_report(read_table(spark, tables_dir, "documents"))
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How toxic every document is, by a classifier trained on the labelled ones."""
     return toxicity_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
