@@ -14,6 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,24 +88,27 @@ def redact_secrets(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...]
 
     Texts without secrets, null ones included, and all other columns stay as they are.
     """
-    @F.pandas_udf("string")
-    def hide(texts, secrets):
-        return type(texts)([_hidden(t, s) for t, s in zip(texts, secrets)], dtype=object)
+    def hide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = _automaton(rules)
+        for batch in (part for whole in batches for part in text_slices(whole, text)):
+            at, column = batch.schema.get_field_index(text), batch.column(text)
+            bits = automaton.scan(*text_bytes(column))
+            hit = np.flatnonzero(bits)
+            if len(hit):
+                clean = [_hidden(t, _spans(t, rules, int(bits[i]))) for i, t in zip(hit.tolist(), column.take(pa.array(hit)).to_pylist())]
+                column = pc.replace_with_mask(column, pa.array(bits != 0), pa.array(clean, column.type))
+            yield batch.set_column(at, batch.schema.field(at), column)
 
-    found = find_secrets(docs, text, rules)
-    changed = F.when(F.size("secrets") > 0, hide(F.col(text), F.col("secrets"))).otherwise(F.col(text))
-    return found.withColumn(text, changed).select(*docs.columns)
+    return docs.mapInArrow(hide, docs.schema)
 
 
-def _hidden(text: str | None, secrets) -> str | None:
-    if text is None or secrets is None or not len(secrets):
-        return text
+def _hidden(text: str, secrets: list[tuple[int, int, str]]) -> str:
     out, at = [], 0
-    for s in secrets:
-        if s["end"] > at:
-            if s["start"] >= at:
-                out += [text[at:s["start"]], f"[{s['kind']}]"]
-            at = s["end"]
+    for start, end, kind in secrets:
+        if end > at:
+            if start >= at:
+                out += [text[at:start], f"[{kind}]"]
+            at = end
     return "".join([*out, text[at:]])
 
 
