@@ -156,6 +156,10 @@ def without_shared(lines: list[str], other: list[str]) -> list[str]:
     return [line for i, line in enumerate(lines) if i not in shared]
 
 
+#: A page with less than this share of text of its own is a copy of its neighbour.
+COPY = 0.1
+
+
 def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
@@ -164,10 +168,10 @@ def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for url, html in zip(part.column("url").to_pylist(), part.column("html").to_pylist()):
                 try:
                     where = urlsplit(url or "")
-                    hosts.append((where.hostname or "").removeprefix("www."))
+                    hosts.append(where.hostname and where.hostname.removeprefix("www."))
                     paths.append(where.path)
-                except ValueError:  # not a URL: a host of its own
-                    hosts.append(url)
+                except ValueError:  # not a URL
+                    hosts.append(None)
                     paths.append("")
                 found, article = page_lines(html or "")
                 lines.append("\n\n".join(found))
@@ -180,13 +184,17 @@ def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pages in the order of host and path, each less what it shares with the nearer of its two neighbours."""
     def nearness(a, b) -> int:
-        return -1 if a is None or b is None or a["host"] != b["host"] else sum(1 for _ in takewhile(lambda x: x[0] == x[1], zip(a["path"], b["path"])))
+        return -1 if a is None or b is None or a["host"] is None or a["host"] != b["host"] else sum(1 for _ in takewhile(lambda x: x[0] == x[1], zip(a["path"], b["path"])))
 
     def finished(before, page, after):
         if not page["marked"]:
-            near = max((before, after), key=lambda x: nearness(page, x))
-            if nearness(page, near) >= 0:
-                page = page | {"text": "\n\n".join(without_shared(page["text"].split("\n\n"), near["text"].split("\n\n")))}
+            for near in sorted((before, after), key=lambda x: -nearness(page, x)):
+                if nearness(page, near) < 0:
+                    break
+                own = "\n\n".join(without_shared(page["text"].split("\n\n"), near["text"].split("\n\n")))
+                if len(own) >= COPY * len(page["text"]):
+                    page = page | {"text": own}
+                    break
         return {k: page[k] for k in ("page_id", "url", "text")}
 
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
@@ -209,7 +217,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Menus, headers, footers, forms, adverts and the like are left out by their elements and names. In a page with
     an article element, its lines are the text. Other pages are compared with the page of the same host
     whose path is nearest: lines that both share, in order, belong to the host's template and are deleted.
-    Articles are exempt, since pages may rightly quote each other. A null or empty page has an empty text.
+    Articles are exempt, since pages may rightly quote each other, and so are copies of a page, which would leave
+    nothing of each other, and pages without a host. A null or empty page has an empty text.
 
     Pages are range-partitioned by host and path, so that a large host spreads over many tasks; a page
     at the end of a range has its neighbour on one side only.
