@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from peoplelake.llm.words import mix, text_bytes, text_slices, word_hashes
 from peoplelake.session import ensure_checkpointing
+from peoplelake.sources.sinks import stored
 
 #: Counts up to this one are discounted.
 RARE = 5
@@ -90,18 +91,20 @@ def _kept(seen: DataFrame) -> Column:
         F.col("seen") * F.get(share, F.col("seen").cast("int") - 1))
 
 
-def gram_tables(texts: DataFrame, order: int) -> DataFrame:
+def _counted(texts: DataFrame, order: int) -> DataFrame:
+    """Every n-gram that occurs in the texts and how often those that are learned from hold it."""
+    rows = texts.mapInArrow(_count(order), "gram bigint, context bigint, rest bigint, seen bigint")
+    return rows.groupBy("gram").agg(F.first("context").alias("context"), F.first("rest").alias("rest"), F.sum("seen").alias("seen")).checkpoint()
+
+
+def gram_tables(texts: DataFrame, order: int, words: DataFrame | None = None) -> DataFrame:
     """The table of the highest order: gram, p (its last word's probability after the others) and known (that word's count).
 
     ``texts`` has text and learn, whether the text is learned from. The probabilities of all words after
     any context, with one more for all unknown words together, add up to 1. A context that keeps no mass
-    for other words after discounting counts as seen once more.
+    for other words after discounting counts as seen once more. ``words`` may hold the counts of single words.
     """
-    def counted(k: int) -> DataFrame:
-        rows = texts.mapInArrow(_count(k), "gram bigint, context bigint, rest bigint, seen bigint")
-        return rows.groupBy("gram").agg(F.first("context").alias("context"), F.first("rest").alias("rest"), F.sum("seen").alias("seen")).checkpoint()
-
-    words = counted(1)
+    words = _counted(texts, 1) if words is None else words
     kept = _kept(words)
     total, held = words.where("seen > 0").agg(F.sum("seen"), F.sum(kept)).first()
     total, held = float(total or 0), float(held or 0)
@@ -109,7 +112,7 @@ def gram_tables(texts: DataFrame, order: int) -> DataFrame:
     chance = F.when(F.col("seen") > 0, kept / (total + more)).otherwise(F.lit((total + more - held) / (total + more)))
     table = words.select("gram", chance.alias("p"), F.col("seen").alias("known"))
     for k in range(2, order + 1):
-        grams = counted(k)
+        grams = _counted(texts, k)
         grams = (grams.withColumn("kept", F.when(F.col("seen") > 0, _kept(grams)))
                  .join(table.withColumnsRenamed({"gram": "rest", "p": "lower"}), "rest"))
         contexts = grams.where("seen > 0").groupBy("context").agg(
@@ -128,13 +131,14 @@ def score_documents(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame
     with 0.5 added to each count) and score. Tokens are words and one end a text; a null text is empty. Repeated rows stay apart.
     """
     ensure_checkpointing(docs.sparkSession)
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", F.coalesce(learn, F.lit(True)).alias("learn"))
-    words = rows.select("text", "learn").mapInArrow(_count(1), "gram bigint, context bigint, rest bigint, seen bigint")
-    counts = words.groupBy("gram").agg(F.sum("seen").alias("n")).where("n > 0").agg(F.sum("n"), F.count(F.lit(1))).first()
+    # Stored once: numbered again, rows could come in another order.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", F.coalesce(learn, F.lit(True)).alias("learn")))
+    words = _counted(rows.select("text", "learn"), 1)
+    counts = words.where("seen > 0").agg(F.sum("seen"), F.count(F.lit(1))).first()
     total, distinct = float(counts[0] or 0), counts[1]
     found = rows.select("row", "text").mapInArrow(_occurrences(order), "row bigint, gram bigint, times bigint")
     base = F.log10((F.col("known") + 0.5) / (total + 0.5 * (distinct + 1)))
-    sums = found.join(gram_tables(rows.select("text", "learn"), order), "gram").groupBy("row").agg(
+    sums = found.join(gram_tables(rows.select("text", "learn"), order, words), "gram").groupBy("row").agg(
         F.sum("times").alias("n_tokens"), F.sum(F.when(F.col("known") > 0, F.col("times")).otherwise(0)).alias("n_known"),
         F.sum(base * F.col("times")).alias("base_score"), F.sum(F.log10("p") * F.col("times")).alias("score"))
     return rows.select("row", "doc_id", "learn").join(sums, "row").select(
