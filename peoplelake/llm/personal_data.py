@@ -111,8 +111,10 @@ def training_texts(texts: Iterable[str]) -> list[tuple[str, list[tuple[int, int,
 
 def learn_personal_data(docs: DataFrame) -> SemiMarkov:
     """A model of personal data from a sample of at most ``SAMPLE`` texts of ``docs`` that hold digits or address signs."""
-    short = docs.where((F.length("text") <= SAMPLE_LENGTH) & F.col("text").rlike("@|[0-9]{3}")).select("text")
-    sample = short.orderBy(F.xxhash64("text"), "text").limit(SAMPLE).collect()
+    short = docs.where((F.length("text") <= SAMPLE_LENGTH) & F.col("text").rlike("@|[0-9]{3}")).select("text", F.xxhash64("text").alias("h"))
+    # The smallest hashes are found first, so that few texts travel however many tasks there are.
+    last = short.select("h").distinct().orderBy("h").limit(SAMPLE).agg(F.max("h")).first()[0]
+    sample = short.where(F.col("h") <= last).select("text").distinct().orderBy("text").collect() if last is not None else []
     model = SemiMarkov.new(KINDS)
     examples = training_texts(r["text"] for r in sample)
     if any(entities for _, entities in examples):
