@@ -16,15 +16,42 @@ from peoplelake.session import ensure_checkpointing
 RANGES, SAMPLES = 256, 16
 
 
+def _deal(sizes: list[tuple[float, int]], shards: int) -> tuple[list[int], list[tuple[float, int]]]:
+    """The shard of each (size, number), dealt to the lightest shard, largest first, and the shards' loads as a heap."""
+    shard_of, load = [0] * len(sizes), [(0, s) for s in range(shards)]
+    for at in sorted(range(len(sizes)), key=lambda k: (-sizes[k][0], sizes[k][1])):
+        have, shard_of[at] = load[0]
+        heapq.heapreplace(load, (have + sizes[at][0], shard_of[at]))
+    return shard_of, load
+
+
+def pieces_of_keys(sizes: dict[int, int], shards: int, share: float, least: float) -> dict[int, int]:
+    """Into how many pieces each large key is cut so that no shard gets more than its ``share`` of them.
+
+    Keys stay whole as long as they fit side by side; then the largest piece of the fullest shard is halved. Pieces of
+    up to ``least`` are small enough for any balance.
+    """
+    pieces = dict.fromkeys(sizes, 1)
+    while pieces:
+        parts = [(sizes[k] / n, k) for k, n in pieces.items() for _ in range(n)]
+        shard_of, load = _deal(parts, shards)
+        most, full = max(load)
+        size, key = max(p for p, s in zip(parts, shard_of) if s == full)
+        if most <= share + least or size <= least:
+            break
+        pieces[key] *= 2
+    return pieces
+
+
 def split_by_size(records: DataFrame, key: str, tie: str, size: str, shards: int, ranges: int = RANGES,
                   samples: int = SAMPLES) -> DataFrame:
     """Add ``shard``: records dealt into ``shards`` parts with nearly equal sums of ``size``.
 
     About ``shards * ranges * samples`` keys are sampled, each record with a chance in
     proportion to its size; their quantiles split the keys into ranges. Every range is
-    measured, one of more than twice the wanted size is subdivided by a hash of the key, or of ``tie``
-    for a key that alone has more than that, and the parts go to the lightest shard, largest first. So
-    records of equal key, a 64-bit integer, stay together unless they alone overfill a range. All tables
+    measured, one of more than twice the wanted size is subdivided by a hash of the key, a key that alone has more than that
+    becomes a part of its own, and the parts go to the lightest shard, largest first. Records of equal
+    key, a 64-bit integer, stay together unless that would unbalance the shards; then they are cut by a hash of ``tie``. All tables
     on the driver have a size set by the parameters. An empty table gives an empty result.
     """
     ensure_checkpointing(records.sparkSession)
@@ -42,26 +69,28 @@ def split_by_size(records: DataFrame, key: str, tie: str, size: str, shards: int
 
     ranged = rows.withColumn("_range", range_of(key))
     sizes = {r[0]: r[1] for r in ranged.groupBy("_range").agg(F.sum(size)).collect()}
-    pieces = {r: int(np.ceil(n / wanted)) for r, n in sizes.items() if n > 2 * wanted}
+    over = {r: int(np.ceil(n / wanted)) for r, n in sizes.items() if n > 2 * wanted}
     cuts = np.ones(len(splitters) + 1, np.int64)
-    cuts[list(pieces)] = list(pieces.values())
+    cuts[list(over)] = list(over.values())
     first = np.append(0, np.cumsum(cuts))
-    large = ranged.where(F.col("_range").isin(list(pieces))).groupBy(key).agg(F.sum(size).alias("_sum")).where(F.col("_sum") > 2 * wanted)
-    heavy = np.array([r[0] for r in large.select(key).collect()] if pieces else [], np.int64)
+    large = ranged.where(F.col("_range").isin(list(over))).groupBy(key).agg(F.sum(size).alias("_sum")).where(F.col("_sum") > 2 * wanted)
+    pieces = pieces_of_keys({r[0]: r[1] for r in large.collect()} if over else {}, shards, total / shards, 2 * wanted)
+    heavy = np.array(sorted(pieces), np.int64)
+    pieces = np.array([pieces[k] for k in heavy.tolist()] + [1], np.int64)
+    own = first[-1] + np.cumsum(pieces) - pieces
 
     @F.pandas_udf("long")
     def part_of(found: pd.Series, keys: pd.Series, by_key: pd.Series, by_tie: pd.Series) -> pd.Series:
-        spread = np.where(np.isin(keys.to_numpy(), heavy), by_tie.to_numpy(), by_key.to_numpy())
-        return pd.Series(first[found] + spread % cuts[found])
+        at = np.searchsorted(heavy, keys.to_numpy())
+        alone = np.append(heavy, 0)[at] == keys.to_numpy() if len(heavy) else np.zeros(len(keys), bool)
+        alone &= at < len(heavy)
+        return pd.Series(np.where(alone, own[at] + by_tie.to_numpy() % pieces[at], first[found] + by_key.to_numpy() % cuts[found]))
 
     spread = [F.pmod(F.xxhash64(F.lit("part"), c), F.lit(2**40)) for c in (key, tie)]
     parts = ranged.withColumn("_part", part_of("_range", key, *spread))
-    shard_of = np.zeros(first[-1], np.int32)
-    load = [(0, s) for s in range(shards)]
-    for part, n in sorted(parts.groupBy("_part").agg(F.sum(size)).collect(), key=lambda r: (-r[1], r[0])):
-        have, shard = load[0]
-        heapq.heapreplace(load, (have + n, shard))
-        shard_of[part] = shard
+    shard_of = np.zeros(own[-1] + 1, np.int32)
+    measured = [(n, part) for part, n in parts.groupBy("_part").agg(F.sum(size)).collect()]
+    shard_of[[part for _, part in measured]] = _deal(measured, shards)[0]
 
     @F.pandas_udf("int")
     def dealt(found: pd.Series) -> pd.Series:
@@ -74,7 +103,7 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     """Documents in ``shards`` parts of nearly equal bytes, each numbered 0, 1, ... by ``slot``.
 
     A document's size is its text's UTF-8 bytes plus 1; a null text has none. Documents of equal text
-    share a shard unless there are too many of them. ``grown_shard`` is null: balance by bytes, unlike
+    share a shard unless that would make it larger than the others. ``grown_shard`` is null: balance by bytes, unlike
     hashing of keys, does not say which documents one more shard would take.
     """
     text = F.coalesce("text", F.lit(""))
