@@ -107,8 +107,7 @@ def refresh_view_model(raw: DataFrame, root: str) -> RefreshResult:
     rows = _collected(parts)
     failed = any(r["violations"] for r in rows if r["layer"] == "silver")
     if not failed:
-        published = sinks.publish_layer(spark, root, "silver", paths)
-        sinks.publish_layer(spark, root, VIEW_TABLES, paths)
+        published = sinks.publish_layers(spark, root, {"silver": paths, VIEW_TABLES: paths})["silver"]
         views = open_views(spark, root)
         fact = views["v_fact_hr_snapshot"]
         sinks.replace_table(audits.audit_view_counts(published["hr_snapshot"], fact), root, "audit",

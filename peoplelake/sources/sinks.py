@@ -51,16 +51,22 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def publish_layer(spark: SparkSession, root: str, layer: str, paths: dict[str, str]) -> dict[str, DataFrame]:
-    """Publish written versions of a layer's tables (name -> folder) together.
+    """Publish written versions of a layer's tables (name -> folder) together."""
+    return publish_layers(spark, root, {layer: paths})[layer]
 
-    A record naming all of them is added to the layer's list of published versions in one small
+
+def publish_layers(spark: SparkSession, root: str, layers: dict[str, dict[str, str]]) -> dict[str, dict[str, DataFrame]]:
+    """Publish written versions of the tables of some layers (layer -> name -> folder) together.
+
+    A record naming all of them is added to the list of published versions in one small
     file, from which ``open_layers`` finds the tables in a later session. Without the record,
     a version was never published.
     """
     now = time.time_ns()
-    record = spark.createDataFrame([(layer, name, path, now) for name, path in paths.items()], PUBLISHED_SCHEMA)
+    record = spark.createDataFrame([(layer, name, path, now) for layer, paths in layers.items() for name, path in paths.items()],
+                                   PUBLISHED_SCHEMA)
     record.coalesce(1).write.mode("append").json(f"{root}/{PUBLISHED}")
-    return {name: _register(spark, root, layer, name, path) for name, path in paths.items()}
+    return {layer: {name: _register(spark, root, layer, name, path) for name, path in paths.items()} for layer, paths in layers.items()}
 
 
 def published_versions(spark: SparkSession, root: str) -> dict[tuple[str, str], str]:
