@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -103,11 +104,13 @@ class Automaton:
     found: np.ndarray     # bits of the expressions that end in a state
     resets: np.ndarray    # bytes that lead from every state to state 0
 
-    def scan(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each text, the bits of the expressions that match anywhere in it."""
-        out = np.zeros(len(bounds) - 1, np.uint32)
+    def hits(self, data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int]]:
+        """The pieces of texts in which something is found: first byte, end, and the bits of the expressions.
+
+        A piece ends with its text or behind a byte after which nothing is under way, so no match lies across two pieces.
+        """
         if not len(data):
-            return out
+            return []
         marks = np.flatnonzero(self.resets[data]) + 1
         wanted = np.arange(PIECE, len(data), PIECE)
         near = np.searchsorted(marks, wanted)
@@ -134,12 +137,42 @@ class Automaton:
                     s = table[s * width + c]
                     bits |= found[s]
                 seen[i] |= bits
-        np.bitwise_or.at(out, np.searchsorted(bounds, begin, "right") - 1, seen)
+        hit = np.flatnonzero(seen)
+        return list(zip(begin[hit].tolist(), (begin + left)[hit].tolist(), seen[hit].tolist()))
+
+    @cached_property
+    def _plain(self) -> tuple[list[int], list[int], int, int]:
+        width = int(self.classes.max()) + 1
+        stays = (self.following.reshape(-1, width) == np.arange(len(self.found))[:, None]).all(axis=1)
+        dead = np.flatnonzero(stays & (self.found == 0))
+        return self.following.tolist(), self.found.tolist(), width, int(dead[0]) if len(dead) else -1
+
+    def matches(self, data: np.ndarray) -> list[tuple[int, int, int]]:
+        """Matches from left to right that don't overlap, each as long as can be: start, end, and the bits of the expressions.
+
+        For an automaton whose expressions begin where it is started.
+        """
+        table, found, width, dead = self._plain
+        codes = self.classes[data]
+        starts, codes = np.flatnonzero(self.following[codes] != dead).tolist(), codes.tobytes()
+        out, end = [], 0
+        for start in starts:
+            if start < end:
+                continue
+            state, bits = 0, 0
+            for at in range(start, len(codes)):
+                state = table[state * width + codes[at]]
+                if state == dead:
+                    break
+                if found[state]:
+                    end, bits = at + 1, found[state]
+            if bits:
+                out.append((start, end, bits))
         return out
 
 
-def compile_all(expressions: list[str]) -> Automaton:
-    """The minimal automaton that finds all ``expressions`` at any place of a text."""
+def compile_all(expressions: list[str], anywhere: bool = True) -> Automaton:
+    """The minimal automaton for all ``expressions``: at any place of a text, or only where it is started."""
     nfa = _Fragments()
     root = nfa.state()
     ends = {}
@@ -165,7 +198,7 @@ def compile_all(expressions: list[str]) -> Automaton:
     start = closed([root])
     index, queue, rows = {start: 0}, [start], []
     for subset in queue:
-        targets: list[set] = [set(start) for _ in range(width)]
+        targets: list[set] = [set(start if anywhere else ()) for _ in range(width)]
         for x in subset:
             if moves[x]:
                 on, to = moves[x]

@@ -1,13 +1,11 @@
 """Secrets in texts: credentials, keys and long hexadecimal values.
 
-All rules are compiled into one automaton that reads each text once. Where
-it ends in a state of some rule, that rule's expression is run on the text to
-fix the borders of the spans; texts without such a state hold no secret.
+All rules are compiled into one automaton that reads each byte once and tells in which short pieces of a
+text which rules find something. In these pieces, a small automaton of the rule's own fixes where the spans begin and end.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -24,40 +22,55 @@ from peoplelake.llm.words import text_bytes, text_slices
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: matches of ``span``, not overlapping, from left to right,
-    of which those with at least ``least`` characters in ``group`` count.
-    ``trigger`` matches in every text that has such a span; a short one keeps the automaton small."""
+    """A kind of secret: the longest matches of ``span``, not overlapping, from left to right.
+
+    With ``counts``, only those that match it as a whole count. ``joint`` goes into the automaton of all rules. It matches
+    in every span that counts and goes on as long as any span may; it may match more, if that keeps the automaton small.
+    """
 
     kind: str
-    trigger: str
+    joint: str
     span: str
-    group: int = 0
-    least: int = 0
+    counts: str = ""
 
 
 _KEY = r"(?i:(password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?"
+_PRIVATE_KEY = r"-----BEGIN[A-Z\x20]*PRIVATE\x20KEY-----(?:[A-Za-z0-9+/=\x20\x09-\x0D]+-----END[A-Z\x20]*PRIVATE\x20KEY-----)?"
 RULES = (
-    Rule("assign", _KEY + r"[A-Za-z0-9+/_.=-]{12}", _KEY + r"([A-Za-z0-9+/_.=-]+)", 2, 12),
-    Rule("access", r"AKIA[A-Z0-9]", r"AKIA[A-Z0-9]+", 0, 18),
-    Rule("hex", r"[0-9a-f]{16}", r"[0-9a-f]+", 0, 16),
-    Rule("private_key", r"-----BEGIN[A-Z\x20]*PRIVATE\x20KEY-----",
-         r"-----BEGIN[A-Z\x20]*PRIVATE\x20KEY-----(?:[A-Za-z0-9+/=\s]+-----END[A-Z\x20]*PRIVATE\x20KEY-----)?"),
-    Rule("hub_token", r"gh[pousr]_[A-Za-z0-9]", r"gh[pousr]_[A-Za-z0-9]{20,}"),
-    Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("assign", _KEY + r"[A-Za-z0-9+/_.=-]+", _KEY + r"[A-Za-z0-9+/_.=-]+", _KEY + r"[A-Za-z0-9+/_.=-]{12,}"),
+    Rule("access", r"AKIA[A-Z0-9]+", r"AKIA[A-Z0-9]+", r"AKIA[A-Z0-9]{14,}"),
+    Rule("hex", r"[0-9a-f]{16,}", r"[0-9a-f]+", r"[0-9a-f]{16,}"),
+    Rule("private_key", _PRIVATE_KEY, _PRIVATE_KEY),
+    Rule("hub_token", r"gh[pousr]_[A-Za-z0-9]+", r"gh[pousr]_[A-Za-z0-9]{20,}"),
+    Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]+", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
 
 @cache
-def _automaton(rules: tuple[Rule, ...]) -> Automaton:
-    return compile_all([r.trigger for r in rules])
-
-
-def _spans(text: str, rules: tuple[Rule, ...], bits: int) -> list[tuple[int, int, str]]:
-    """(start, end, kind) in code points, by start, then in the order of the rules."""
-    found = [(m.start(), k, m.end(), rule.kind) for k, rule in enumerate(rules) if bits >> k & 1
-             for m in re.finditer(rule.span, text, re.ASCII) if len(m[rule.group]) >= rule.least]
-    return [(start, end, kind) for start, _, end, kind in sorted(found)]
+def _automata(rules: tuple[Rule, ...]) -> tuple[Automaton, list[Automaton]]:
+    """The automaton of all rules, and each rule's own, whose second bit says that a span counts."""
+    return compile_all([r.joint for r in rules]), [compile_all([r.span, r.counts or r.span], anywhere=False) for r in rules]
+
+
+def _spans(texts: pa.Array, rules: tuple[Rule, ...]) -> dict[int, list[tuple[int, int, str]]]:
+    """(start, end, kind) in code points for each text with secrets, by start, then in the order of the rules."""
+    joint, own = _automata(rules)
+    data, bounds = text_bytes(texts)
+    found: dict[int, list[tuple[int, int, int]]] = {}
+    for begin, end, bits in joint.hits(data, bounds):
+        text = int(np.searchsorted(bounds, begin, "right")) - 1
+        at = begin - int(bounds[text])
+        for k, rule in enumerate(own):
+            if bits >> k & 1:
+                spans = [(at + a, k, at + b) for a, b, kinds in rule.matches(data[begin:end]) if kinds & 2]
+                if spans:
+                    found.setdefault(text, []).extend(spans)
+    out = {}
+    for text, spans in found.items():
+        points = np.cumsum(data[bounds[text]:bounds[text + 1]] & 0xC0 != 0x80)  # up to each byte
+        out[text] = [(int(points[a]) - 1, int(points[b - 1]), rules[k].kind) for a, k, b in sorted(spans)]
+    return out
 
 
 def find_secrets(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -70,13 +83,10 @@ def find_secrets(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] =
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = _automaton(rules)
         for batch in (part for whole in batches for part in text_slices(whole, text)):
-            column = batch.column(text)
-            bits = automaton.scan(*text_bytes(column))
             found: list[list[dict]] = [[] for _ in range(batch.num_rows)]
-            for i in np.flatnonzero(bits).tolist():
-                found[i] = [dict(zip(("start", "end", "kind"), x)) for x in _spans(column[i].as_py(), rules, int(bits[i]))]
+            for i, spans in _spans(batch.column(text), rules).items():
+                found[i] = [dict(zip(("start", "end", "kind"), x)) for x in spans]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)], [*batch.schema.names, "secrets"])
 
     fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema)
@@ -89,14 +99,14 @@ def redact_secrets(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...]
     Texts without secrets, null ones included, and all other columns stay as they are.
     """
     def hide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = _automaton(rules)
         for batch in (part for whole in batches for part in text_slices(whole, text)):
             at, column = batch.schema.get_field_index(text), batch.column(text)
-            bits = automaton.scan(*text_bytes(column))
-            hit = np.flatnonzero(bits)
-            if len(hit):
-                clean = [_hidden(t, _spans(t, rules, int(bits[i]))) for i, t in zip(hit.tolist(), column.take(pa.array(hit)).to_pylist())]
-                column = pc.replace_with_mask(column, pa.array(bits != 0), pa.array(clean, column.type))
+            found = sorted(_spans(column, rules).items())
+            if found:
+                hit = np.zeros(len(column), bool)
+                hit[[i for i, _ in found]] = True
+                clean = [_hidden(column[i].as_py(), spans) for i, spans in found]
+                column = pc.replace_with_mask(column, pa.array(hit), pa.array(clean, column.type))
             yield batch.set_column(at, batch.schema.field(at), column)
 
     return docs.mapInArrow(hide, docs.schema)
