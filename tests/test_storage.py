@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from peoplelake.plans import refresh
 from peoplelake.schema import RAW_COLUMNS
 from peoplelake.sources import csv, sinks
+from tests.conftest import tables
 from tests.fixtures import extract
 
 
@@ -163,3 +164,17 @@ def test_a_dangling_key_is_a_violation(spark):
         "sk_position", F.when(F.col("sk_hr_snapshot") == 1, 99).otherwise(F.col("sk_position")))
     found = checks.check_foreign_keys(fact, dims).collect()
     assert len(found) == 1 and "sk_position" in str(found[0])
+
+
+@pytest.mark.parametrize("job", [
+    "replace_table",
+])
+def test_sessions_publish_at_the_same_time(spark, scratch, monkeypatch, job):
+    from peoplelake import jobs
+    # The working folder of another writer that has not finished yet.
+    other = os.path.join(scratch, sinks.PUBLISHED, "_temporary", "0")
+    os.makedirs(other)
+    monkeypatch.setattr(jobs, "warehouse_root", lambda _: scratch)
+    getattr(jobs, job)(spark, tables("sf0.001"))
+    assert os.path.isdir(other)
+    assert ("bronze", "hr_data") in sinks.published_versions(spark, scratch)
