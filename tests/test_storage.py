@@ -168,6 +168,7 @@ def test_a_dangling_key_is_a_violation(spark):
 
 @pytest.mark.parametrize("job", [
     "replace_table",
+    "ingest_csv",
 ])
 def test_sessions_publish_at_the_same_time(spark, scratch, monkeypatch, job):
     from peoplelake import jobs
