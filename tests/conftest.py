@@ -20,7 +20,7 @@ def tables(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    warehouse = tempfile.mkdtemp(prefix="peoplelake-test-warehouse-")
+    warehouse = os.path.join(tempfile.mkdtemp(prefix="peoplelake-test-warehouse-"), "spark-warehouse")
     session = build_session("local[4]", app_name="peoplelake-tests", shuffle_partitions=8,
                             extra={"spark.driver.memory": "4g", "spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("ERROR")
