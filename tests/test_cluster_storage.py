@@ -11,6 +11,7 @@ from tests.conftest import tables
 
 STORING_JOBS = [
     "anonymised_extract",
+    "employee_history",
 ]
 
 
