@@ -12,6 +12,7 @@ from tests.conftest import tables
 STORING_JOBS = [
     "anonymised_extract",
     "employee_history",
+    "daily_csv_refresh",
 ]
 
 
