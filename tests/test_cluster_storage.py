@@ -13,6 +13,7 @@ STORING_JOBS = [
     "anonymised_extract",
     "employee_history",
     "daily_csv_refresh",
+    "ingest_csv",
 ]
 
 
