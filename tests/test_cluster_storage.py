@@ -14,6 +14,7 @@ STORING_JOBS = [
     "employee_history",
     "daily_csv_refresh",
     "ingest_csv",
+    "merge_delta_upsert",
 ]
 
 
