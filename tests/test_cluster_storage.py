@@ -15,6 +15,7 @@ STORING_JOBS = [
     "daily_csv_refresh",
     "ingest_csv",
     "merge_delta_upsert",
+    "merge_dim_emp_stable_keys",
 ]
 
 
