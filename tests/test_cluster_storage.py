@@ -16,6 +16,7 @@ STORING_JOBS = [
     "ingest_csv",
     "merge_delta_upsert",
     "merge_dim_emp_stable_keys",
+    "month_end_snapshots",
 ]
 
 
