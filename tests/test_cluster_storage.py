@@ -19,6 +19,7 @@ STORING_JOBS = [
     "month_end_snapshots",
     "refresh_star_model",
     "refresh_view_model",
+    "replace_table",
 ]
 
 
