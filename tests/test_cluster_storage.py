@@ -20,6 +20,7 @@ STORING_JOBS = [
     "refresh_star_model",
     "refresh_view_model",
     "replace_table",
+    "stream_delta_ingest",
 ]
 
 
