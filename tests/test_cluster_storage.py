@@ -21,6 +21,7 @@ STORING_JOBS = [
     "refresh_view_model",
     "replace_table",
     "stream_delta_ingest",
+    "stream_wide_view",
 ]
 
 
