@@ -45,3 +45,10 @@ def test_headcount_reads_only_what_it_needs(spark):
     text = plan_text(jobs.headcount_by_department(spark, tables("sf0.001")))
     for columns in _read_columns(text):
         assert columns <= {"DeptID", "EmpID", "EmpStatusID", "Department"}, columns
+
+
+@pytest.mark.parametrize("name", [
+    "profile_orphan_managers",
+])
+def test_rows_of_all_employees_are_not_broadcast(spark, name):
+    assert "Broadcast" not in plan_text(getattr(jobs, name)(spark, tables("sf0.001")))
