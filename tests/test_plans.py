@@ -50,6 +50,7 @@ def test_headcount_reads_only_what_it_needs(spark):
 @pytest.mark.parametrize("name", [
     "profile_orphan_managers",
     "profile_report",
+    "similar_person_candidates",
 ])
 def test_rows_of_all_employees_are_not_broadcast(spark, name):
     assert "Broadcast" not in plan_text(getattr(jobs, name)(spark, tables("sf0.001")))
