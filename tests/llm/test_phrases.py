@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from peoplelake.llm import phrases
 from peoplelake.llm.quotient import Counters, permuted, restored
@@ -51,6 +52,12 @@ def test_phrases_match_plain_counting(spark, monkeypatch):
     assert phrases.mine_phrases(docs.where("false")).count() == 0
 
 
+def test_every_shard_has_a_task_of_its_own(spark):
+    shards = spark.range(128).selectExpr("cast(id % 64 as int) as shard")
+    tasks = phrases._apart(shards, 6).groupBy(F.spark_partition_id()).agg(F.count_distinct("shard").alias("n")).collect()
+    assert [t["n"] for t in tasks] == [1] * 64
+
+
 def test_counters_are_lossless():
     r = np.random.default_rng(1)
     ids = r.integers(0, 2**32, (2, 4, 5000), dtype=np.uint64)
