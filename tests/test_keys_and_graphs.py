@@ -114,3 +114,18 @@ def test_duplicate_pairs_with_split_groups_match_brute_force(spark):
     ids = sorted({i for i in range(1, 15)})
     want = sorted((a, b, "SAM TWIN") for a, b in itertools.combinations(ids, 2))
     assert got == want
+
+
+def test_ids_with_one_parent_are_not_compared_with_pairs_found_before(spark, monkeypatch):
+    tree = spark.createDataFrame([(k, k // 2) for k in range(2, 40)], "emp_id int, manager_id int")
+    join, compared = type(tree).join, []
+
+    def counting_join(left, right, on=None, how=None):
+        if how == "left_anti":
+            compared.append(right.count())
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(type(tree), "join", counting_join)
+    pairs = descendants(tree).collect()
+    assert len(pairs) == sum(k.bit_length() - 1 for k in range(2, 40))
+    assert compared and not any(compared)
