@@ -120,6 +120,21 @@ def test_reporting_periods_match_a_look_at_every_day(spark):
     assert {tuple(r) for r in got} == rows_expected and len(got) == len(rows_expected)
 
 
+def test_only_conflicting_records_are_compared_whole(spark, monkeypatch):
+    compared = []
+    largest = periods.largest_per_key
+    monkeypatch.setattr(periods, "largest_per_key", lambda rows, *order: compared.append(rows.count()) or largest(rows, *order))
+    people = [dict(EmpID=str(k), ManagerID="1", PositionID="3", EmpStatusID="1") for k in (1, 2, 3, 3)]
+    moved = [("2026-03-02", dict(people[1], ManagerID="3", State="MA")), ("2026-03-02", dict(people[1], ManagerID=None, State="NY"))]
+    day = dt.date(2026, 3, 2)
+    changes = changes_of(spark, moved).withColumn("received_at", F.lit(day).cast("timestamp"))
+    found = periods.reporting_periods(extract(spark, people), changes).collect()
+    # Of the two records that arrived together, the one of state NY is larger.
+    assert {tuple(r) for r in found} == {(1, None, None, 1, 3, 1), (3, None, None, 1, 3, 1), (2, None, day, 1, 3, 1),
+                                         (2, day, None, None, None, None)}
+    assert compared == [2]
+
+
 def test_reconciling_names_what_differs(spark):
     base = [dict(EmpID="1", Employee_Name="Ash, Bo", Salary="100", DOB="1/2/1980"), dict(EmpID="2", Employee_Name="Elm, Cy"),
             dict(EmpID="3", Employee_Name="Fir, Di", Salary="5", State="MA"), dict(EmpID="x")]
