@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from types import SimpleNamespace
 
 import pytest
 
@@ -31,3 +32,9 @@ def test_tables_are_stored_in_the_shared_folder(spark, monkeypatch, job):
     monkeypatch.chdir(os.path.dirname(spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")))
     assert session.warehouse_root(spark).startswith(session.scratch_root(spark))
     assert not getattr(jobs, job)(spark, tables("sf0.001")).isEmpty()
+
+
+@pytest.mark.parametrize("master, local", [("local", True), ("local[4]", True), ("local[*]", True),
+                                           ("local-cluster[3,2,1024]", False), ("spark://host:7077", False)])
+def test_executors_in_processes_of_their_own_need_shared_folders(master, local):
+    assert session._is_local(SimpleNamespace(sparkContext=SimpleNamespace(master=master))) is local
