Check all foreign keys of the fact together, building it once (check_foreign_keys)

Symptom: check_foreign_keys shuffled many times its input, and over 1.2 million rows it was stopped at 1,505 MB of driver memory before it ended.
Evidence: the plan built the fact once for each of its seven keys: 157 exchanges and 16 sort-merge joins; over 120,000 rows 42 MB were shuffled and 63 MB read.
Fix: the seven keys are unpivoted to name and value and compared with the keys of all dimensions in one aggregate and one anti-join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1694 -> 889 s, shuffle 7.52 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 0.54 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7108 -> 3545 s, shuffle 55.17 -> 15.88 GB, spill 1.41 -> 0.29 GB, read 9.08 -> 3.24 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 1778 -> 1711 MB; with hot keys, at 1 GB of input CPU 1674 -> 844 s, shuffle 7.51 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 0.52 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 436 -> 571 MB.

@@ -58,8 +58,12 @@ def overlong_values(df: DataFrame, widths: dict[str, int]) -> DataFrame:
             .select("column_name", "value", length.cast("int").alias("len")).distinct())
 
 
-def missing_references(fact: DataFrame, fk: str, dim: DataFrame, dim_key: str) -> DataFrame:
-    """Non-NULL foreign key values with no dimension row: (sk_value, n)."""
-    used = fact.filter(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("n"))
-    known = dim.select(F.col(dim_key).alias(fk)).distinct()
-    return used.join(known, fk, "left_anti").select(F.col(fk).cast("long").alias("sk_value"), "n")
+def missing_references(fact: DataFrame, fk: str, dim: DataFrame, dim_key: str, *within: str) -> DataFrame:
+    """Non-NULL foreign key values with no dimension row: (sk_value, n).
+
+    Columns ``within``, which both tables have and which are never NULL, must match
+    too and come first, so that one call can check keys to several dimensions.
+    """
+    used = fact.filter(F.col(fk).isNotNull()).groupBy(*within, fk).agg(F.count(F.lit(1)).alias("n"))
+    known = dim.select(*within, F.col(dim_key).alias(fk)).distinct()
+    return used.join(known, [*within, fk], "left_anti").select(*within, F.col(fk).cast("long").alias("sk_value"), "n")

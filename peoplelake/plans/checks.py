@@ -91,9 +91,14 @@ _FACT_DIMS = {"sk_emp": "dim_emp", "sk_position": "dim_position", "sk_manager":
 
 
 def check_foreign_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    parts = [rules.missing_references(fact, sk, dims[_FACT_DIMS[sk]], sk)
-             .select(F.lit(sk).alias("column_name"), "sk_value", "n") for sk in FACT_KEYS]
-    return reduce(DataFrame.unionByName, parts)
+    """Surrogate keys of the fact that no dimension row holds: (column_name, sk_value, n).
+
+    The keys to all dimensions are checked together, so that the fact is built only once.
+    """
+    used = fact.unpivot([], FACT_KEYS, "column_name", "sk")
+    known = reduce(DataFrame.unionByName, [dims[_FACT_DIMS[sk]].select(F.lit(sk).alias("column_name"), F.col(sk).alias("sk"))
+                                           for sk in FACT_KEYS])
+    return rules.missing_references(used, "sk", known, "sk", "column_name")
 
 
 # --- rows breaking any rule ------------------------------------------------------

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from peoplelake import jobs
+from peoplelake.plans import checks
 from peoplelake.plans import silver as S
-from peoplelake.plans.star import DIMENSIONS, star_fact_snapshot
+from peoplelake.plans.star import DIMENSIONS, FACT_KEYS, star_fact_snapshot
 from tests.compare import assert_same, normalised, duckdb_rows
 from tests.conftest import tables
 
@@ -57,3 +58,15 @@ def test_fact_rows_behind_the_keys(spark, scale):
     assert normalised(got.collect()) == normalised(expected)
     missing = jobs.audit_missing_keys(spark, d)
     assert missing.count() == fact.filter(" OR ".join(f"{sk} IS NULL" for sk in business)).count()
+
+
+def test_foreign_keys_are_checked_in_one_pass_over_the_fact(spark):
+    dims = {name: spark.createDataFrame([(1,), (2,), (2,), (None,)], f"{sk} bigint") for name, (_, _, sk) in DIMENSIONS.items()}
+    # Keys 0, 1 and NULL of every dimension; only the recruitment sources have two rows with key 9.
+    keys = [F.when(F.col("id") < 2, F.col("id")).alias(sk) for sk in FACT_KEYS[:-1]]
+    fact = spark.range(4).select(*keys, F.when(F.col("id") < 2, F.lit(9)).cast("long").alias(FACT_KEYS[-1]))
+    found = checks.check_foreign_keys(fact, dims)
+    assert {tuple(r) for r in found.collect()} == {(sk, 0, 1) for sk in FACT_KEYS[:-1]} | {(FACT_KEYS[-1], 9, 2)}
+    assert found.columns == ["column_name", "sk_value", "n"]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 4") == 1
+    assert checks.check_foreign_keys(fact.limit(0), dims).isEmpty()
