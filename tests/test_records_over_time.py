@@ -145,6 +145,17 @@ def test_reconciling_names_what_differs(spark):
         2: ("missing", None), 3: ("changed", ["salary", "state"]), 4: ("unexpected", None)}
 
 
+def test_reconciling_shuffles_each_record_once(spark):
+    base, rows = history(7)
+    twice = extract(spark, base + base[:5] + [dict(EmpID=None), dict(EmpID=" 7 ")])
+    found = reconcile.reconcile_extract(twice, extract(spark, base), changes_of(spark, rows))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Once for the expected and once for the delivered records.
+    assert plan.count("Exchange hashpartitioning") == 2
+    unchanged = reconcile.reconcile_extract(extract(spark, base * 2), extract(spark, base), changes_of(spark, []))
+    assert unchanged.isEmpty()
+
+
 @pytest.mark.parametrize("column", ["extract_date", "received_at"])
 def test_payroll_adds_up(spark, column):
     people, rows = history(6)
