Number the rows of a dimension with one shuffle instead of three (audit_missing_keys)

Symptom: audit_missing_keys shuffled 465 MB and read 534 MB for 1.2 million extract rows.
Evidence: after employees were grouped, 205 MB went to numbering them: their full rows were shuffled twice to drop copies, once for the numbers and once for the group counts, and a third time to order them.
Fix: rows go straight to their numbering group. Copies lie side by side in its order and are dropped there, and numbers and counts share that shuffle. All numbers stay as they were.
Effect: at 1 GB of input CPU 1171 -> 1137 s, shuffle 4.57 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 436 -> 369 MB; at 6 GB of input CPU 5078 -> 3932 s, shuffle 27.70 -> 19.65 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 4.08 GB, longest task 63 -> 48 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 1472 -> 845 s, shuffle 4.60 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 40 -> 23 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -57,14 +57,26 @@ def distinct_ids(df: DataFrame, id_name: str, buckets: int | None = None) -> Dat
     so the numbering is a pure function of the data: every evaluation gives
     each row the same number and nothing has to be materialised. Distinct
     rows spread evenly over the groups; offsets are one small row per group.
+
+    Copies of a row share its group and lie side by side in its order, so one
+    shuffle serves to drop them, to count the groups and to number the rows.
+    A table with many copies is better grouped before, as the silver tables are.
     """
     spark = df.sparkSession
     n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = df.columns
-    rows = df.distinct().withColumn("__b", F.pmod(F.xxhash64(*columns), F.lit(n_buckets)))
-    counts = rows.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))
+    # Without the default Spark would take the group for nullable, filter one side of the join below and shuffle twice.
+    group = F.coalesce(F.pmod(F.xxhash64(*columns), F.lit(n_buckets)), F.lit(0))
+    rows = df.withColumn("__b", group).repartition("__b")
+    by_value = Window.partitionBy("__b").orderBy(*columns)
+    # Copies share a rank; only the first of them has it as its row number too. The last row's rank counts the group.
+    ranked = rows.withColumns({"__r": F.dense_rank().over(by_value),
+                               "__first": F.rank().over(by_value) == F.row_number().over(by_value),
+                               "__last": F.lead("__b").over(by_value).isNull()})
+    counts = ranked.filter("__last").select("__b", F.col("__r").alias("__n"))
     running = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__b", F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset"))
-    ranked = rows.withColumn("__r", F.row_number().over(Window.partitionBy("__b").orderBy(*columns)))
-    numbered = ranked.join(F.broadcast(offsets), "__b")
+    summed = counts.select("__b", F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset"))
+    # A group has one row here. Grouping lets Spark know, so that it does not take the result for a huge table.
+    offsets = summed.groupBy("__b").agg(F.max("__offset").alias("__offset"))
+    numbered = ranked.filter("__first").join(F.broadcast(offsets), "__b")
     return numbered.select((F.col("__offset") + F.col("__r")).cast("long").alias(id_name), *columns)

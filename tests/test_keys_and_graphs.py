@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import re
 from collections import deque
 
 from pyspark.sql import functions as F
@@ -39,6 +40,17 @@ def test_distinct_ids_are_a_function_of_the_rows(spark):
     assert sorted(first.values()) == list(range(1, len(first) + 1))
 
 
+def test_distinct_ids_shuffle_rows_once(spark):
+    rows = [(k % 40 or None, "x" * (k % 3) or None) for k in range(300)] + [(None, None)] * 50
+    numbered = distinct_ids(spark.createDataFrame(rows, "a int, b string"), "sk")
+    got = [tuple(r) for r in numbered.collect()]
+    assert sorted(r[0] for r in got) == list(range(1, len(set(rows)) + 1))
+    assert {r[1:] for r in got} == set(rows)
+    plan = numbered._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"^\W*Exchange hashpartitioning", plan, re.MULTILINE)) == 1
+    assert distinct_ids(spark.createDataFrame([], "a int, b string"), "sk").isEmpty()
+
+
 # A reporting graph with two trees, a shared employee (two managers), a cycle and a self-edge.
 EDGES = [(2, 1), (3, 1), (4, 2), (5, 4), (6, 5), (7, 3), (4, 3), (11, 10), (12, 11), (20, 21), (21, 22),
          (22, 20), (23, 22), (30, 30)]
